@@ -109,23 +109,26 @@ def running_last(
     """Add ``name`` = the last non-null ``value`` among rows of the key up to
     this row (or strictly before it) in ``order``; null when there is none.
 
-    ``value`` may be a struct to carry several columns at once. Ties in
-    ``order`` must be broken by the caller.
+    ``order`` may hold descending sort expressions (a reverse scan then
+    finds the next value instead of the previous one; ``bucket`` must then
+    decrease with time too). ``value`` may be a struct to carry several
+    columns. Ties in ``order`` must be broken by the caller.
     """
     df, k = _prepare(df, keys, bucket)
     end = Window.currentRow if inclusive else -1
-    w_local = Window.partitionBy(*k, _BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
-    ordkey = F.struct(*[F.col(o) if isinstance(o, str) else o for o in order])
-    out = df.withColumn("__v", value).withColumn("__local", F.last("__v", ignorenulls=True).over(w_local))
-    totals = (
-        out.where(F.col("__v").isNotNull())
-        .groupBy(*k, _BUCKET)
-        .agg(F.max_by("__v", ordkey).alias("__t"))
+    spec = Window.partitionBy(*k, _BUCKET).orderBy(*order)
+    w_local = spec.rowsBetween(Window.unboundedPreceding, end)
+    w_all = spec.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    out = (
+        df.withColumn("__v", value)
+        .withColumn("__local", F.last("__v", ignorenulls=True).over(w_local))
+        .withColumn("__blast", F.last("__v", ignorenulls=True).over(w_all))
     )
+    totals = out.groupBy(*k, _BUCKET).agg(F.first("__blast", ignorenulls=True).alias("__t"))
     w_prev = Window.partitionBy(*k).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*k, _BUCKET, F.last("__t", ignorenulls=True).over(w_prev).alias("__o"))
     out = out.join(offsets, [*k, _BUCKET], "left")
-    out = out.withColumn(name, F.coalesce("__local", "__o")).drop("__v", "__local", "__o")
+    out = out.withColumn(name, F.coalesce("__local", "__o")).drop("__v", "__local", "__blast", "__o")
     return _finish(out, keys)
 
 
