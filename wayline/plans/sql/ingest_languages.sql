@@ -1,0 +1 @@
+SELECT lower(name) AS name FROM languages

@@ -397,3 +397,11 @@ def travel_time_prediction_job(spark, folder):
 
 def trip_facts_batch_job(spark, folder):
     return trip_facts(load_rides(spark, folder), load_fares(spark, folder))
+
+
+def hourly_max_tips_batch_job(spark, folder):
+    return hourly_max_tips(load_fares(spark, folder, ["ride_id", "driver_id", "start_time", "tip"]))
+
+
+def hourly_max_tips_job(spark, folder):
+    return hourly_max_tips_batch_job(spark, folder)
