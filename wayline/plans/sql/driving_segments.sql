@@ -1,4 +1,4 @@
-WITH r AS (SELECT * FROM (SELECT DISTINCT ON (id) * FROM car_readings) c WHERE speed IS NOT NULL),
+WITH r AS (SELECT * FROM (SELECT DISTINCT ON (id) * FROM car_readings ORDER BY id, arrival_ts) c WHERE speed IS NOT NULL),
 o AS (SELECT *, sum(CASE WHEN speed = 0 THEN 1 ELSE 0 END)
                   OVER (PARTITION BY car_id ORDER BY ts, id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS stops_before,
              sum(CASE WHEN speed = 0 THEN 1 ELSE 0 END) OVER (PARTITION BY car_id) AS stops_total FROM r),

@@ -1,3 +1,3 @@
 SELECT ride_id, taxi_id, driver_id, is_start, start_lon, start_lat, end_lon, end_lat, passenger_cnt,
        CASE WHEN is_start THEN start_time ELSE end_time END AS event_time
-FROM (SELECT DISTINCT ON (ride_id, is_start) * FROM ride_events) r
+FROM (SELECT DISTINCT ON (ride_id, is_start) * FROM ride_events ORDER BY ride_id, is_start, arrival_ts) r

@@ -1,6 +1,6 @@
 WITH c AS (SELECT *, CAST(start_lon AS DOUBLE) AS slon, CAST(start_lat AS DOUBLE) AS slat,
                   CAST(end_lon AS DOUBLE) AS elon, CAST(end_lat AS DOUBLE) AS elat
-           FROM (SELECT DISTINCT ON (ride_id, is_start) * FROM ride_events) r WHERE coalesce(CAST(start_lon AS DOUBLE) BETWEEN -74.05 AND -73.7 AND CAST(end_lon AS DOUBLE) BETWEEN -74.05 AND -73.7 AND CAST(start_lat AS DOUBLE) BETWEEN 40.5 AND 41.0 AND CAST(end_lat AS DOUBLE) BETWEEN 40.5 AND 41.0, false)),
+           FROM (SELECT DISTINCT ON (ride_id, is_start) * FROM ride_events ORDER BY ride_id, is_start, arrival_ts) r WHERE coalesce(CAST(start_lon AS DOUBLE) BETWEEN -74.05 AND -73.7 AND CAST(end_lon AS DOUBLE) BETWEEN -74.05 AND -73.7 AND CAST(start_lat AS DOUBLE) BETWEEN 40.5 AND 41.0 AND CAST(end_lat AS DOUBLE) BETWEEN 40.5 AND 41.0, false)),
 f AS (SELECT ride_id, is_start, CASE WHEN is_start THEN start_time ELSE end_time END AS t,
              floor((74.05 - abs(elon)) / 0.0014) + 250 * floor((41.0 - elat) / 0.00125) AS cell,
              trunc((CAST(trunc(degrees(atan2(slat - elat, (slon - elon) * cos(elat)))) AS INTEGER) + 179) / 45.0) AS sector,
