@@ -11,7 +11,7 @@ import os
 import pytest
 
 from tests.compare import assert_same_rows, duckdb_over
-from wayline.plans import bikes, requests, shapes, sql, tags, taxi, telemetry, trades
+from wayline.plans import bikes, requests, shapes, sql, tags, taxi, taxi_sql, telemetry, trades
 
 JOBS = {
     "station_start_trips": bikes.station_start_trips_job,
@@ -30,6 +30,11 @@ JOBS = {
     "language_tags": tags.language_tags_job,
     "top_languages": tags.top_languages_job,
     "top_languages_per_year": tags.top_languages_per_year_job,
+    "report_parquet_roundtrip": tags.report_parquet_roundtrip_job,
+    "posts_xml_roundtrip": tags.posts_xml_roundtrip_job,
+    "ride_messages_roundtrip": taxi.ride_messages_roundtrip_job,
+    "taxi_sql_views": taxi_sql.taxi_sql_views_job,
+    "popular_places_sql": taxi_sql.popular_places_sql_job,
     "ride_cleansing": taxi.ride_cleansing_job,
     "ride_event_filter": taxi.ride_event_filter_job,
     "ride_event_projection": taxi.ride_event_projection_job,
@@ -82,3 +87,22 @@ def test_job_matches_reference_sql(spark, folder, con, name):
     actual = JOBS[name](spark, folder).toPandas()
     expected = con.execute(sql.load(name)).df()
     assert_same_rows(actual, expected)
+
+
+def test_geo_functions_agree_with_column_expressions(spark, sf_small):
+    """The SQL geo functions give the same cells and centres as the
+    DataFrame expressions used by the batch jobs."""
+    from pyspark.sql import functions as F
+
+    from wayline.functions import geo
+
+    taxi_sql.register_geo_functions(spark)
+    rides = spark.read.parquet(os.path.join(sf_small, "ride_events.parquet")).where(geo.ride_in_city_box())
+    both = rides.select(
+        geo.grid_cell("start_lon", "start_lat").alias("a"),
+        F.expr("cell_id(start_lon, start_lat)").alias("b"),
+        geo.cell_center_lon(geo.grid_cell("start_lon", "start_lat")).alias("lon_a"),
+        F.expr("cell_center_lon(cell_id(start_lon, start_lat))").alias("lon_b"),
+    )
+    assert both.where("a <> b OR abs(lon_a - lon_b) > 1e-6").count() == 0
+    assert both.count() > 0

@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayline.operators.broadcast import bounded_broadcast
-from wayline.sources.tables import read_records, read_table
+from wayline.session import scratch_path
+from wayline.sources.bikes import ingest_languages
+from wayline.sources.posts_xml import read_posts_xml, write_posts_xml
+from wayline.sources.tables import distinct_records, read_records, read_table
 
 #: Reporting period, both ends inclusive (UTC).
 PERIOD_START = "2010-01-01 00:00:00"
@@ -147,3 +150,28 @@ def top_languages_per_year_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_languages_job(spark: SparkSession, folder: str) -> DataFrame:
     return load_languages(spark, folder)
+
+
+def report_parquet_roundtrip_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the tag counts as a Parquet report and read the report back."""
+    report = scratch_path(spark, "tag-report")
+    tag_counts(load_posts(spark, folder, _POST_COLS)).write.parquet(report)
+    return spark.read.parquet(report)
+
+
+def posts_xml_roundtrip_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Export every post row as XML and read the dump back into typed posts."""
+    dump = scratch_path(spark, "posts-xml")
+    write_posts_xml(read_table(spark, folder, "posts"), dump)
+    return read_posts_xml(spark, dump)
+
+
+def language_popularity_report(
+    spark: SparkSession, posts_xml: str, languages_csv: str, report: str
+) -> DataFrame:
+    """The tag report job: posts from an XML dump and languages from a CSV
+    list in, a Parquet report at ``report`` out (read back and ordered by
+    count, then language)."""
+    posts = distinct_records(read_posts_xml(spark, posts_xml, ["id", "creation_date", "tags"]), "posts")
+    popularity(posts, ingest_languages(spark, languages_csv)).write.parquet(report)
+    return spark.read.parquet(report).orderBy(F.col("count_posts").desc(), F.col("language"))

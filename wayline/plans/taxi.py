@@ -405,3 +405,17 @@ def hourly_max_tips_batch_job(spark, folder):
 
 def hourly_max_tips_job(spark, folder):
     return hourly_max_tips_batch_job(spark, folder)
+
+
+def ride_messages_roundtrip_job(spark, folder):
+    """Export complete ride events as messages and import them back."""
+    from wayline.session import scratch_path
+    from wayline.sources.ride_messages import read_ride_messages, write_ride_messages
+    from wayline.sources.tables import read_table
+
+    rides = read_table(spark, folder, "ride_events").where(
+        F.col("end_lon").isNotNull() & F.col("end_lat").isNotNull() & F.col("passenger_cnt").isNotNull()
+    )
+    out = scratch_path(spark, "ride-messages")
+    write_ride_messages(rides, out + "/topic")
+    return read_ride_messages(spark, out + "/topic", out + "/imported", out + "/_checkpoint")
