@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wayline.operators.scan import running_max, time_bucket
 
 #: Width of the arrival-time buckets the running maximum is split into.
-DEFAULT_BUCKET_SECONDS = 3600
+DEFAULT_BUCKET_SECONDS = 1
 
 
 def with_arrival_watermark(

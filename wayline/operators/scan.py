@@ -21,6 +21,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Default bucket widths at 100 TB scale: a global (unkeyed) scan puts one
+#: second of rows in a task, a keyed scan one minute of one key's rows (a key
+#: may hold a third of all rows). Narrower buckets grow only the small table
+#: of per-bucket totals.
+GLOBAL_BUCKET_SECONDS = 1
+KEYED_BUCKET_SECONDS = 60
+
 _BUCKET = "__scan_bucket"
 _KEY = "__scan_key"
 

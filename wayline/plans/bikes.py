@@ -121,7 +121,7 @@ def top_bike(trips: DataFrame) -> DataFrame:
     return total_duration(trips).orderBy(F.desc("total"), F.desc("bike_id")).limit(1)
 
 
-def top_bike_route(trips: DataFrame, bucket_seconds: int = 7 * 86400) -> DataFrame:
+def top_bike_route(trips: DataFrame, bucket_seconds: int = 86400) -> DataFrame:
     """The top bike's trips in the order ridden, numbered by ``leg``.
 
     The top bike (one row) is joined back by a broadcast semi-join; legs are

@@ -287,7 +287,7 @@ def trip_facts(rides: DataFrame, fares: DataFrame) -> DataFrame:
 
 # --- online travel-time model ------------------------------------------------------------
 
-def travel_time_prediction(rides: DataFrame, bucket_seconds: int = 6 * 3600) -> DataFrame:
+def travel_time_prediction(rides: DataFrame, bucket_seconds: int = 300) -> DataFrame:
     """Predict each START's minutes from a per (destination cell, sector)
     no-intercept regression of minutes on distance, trained on ENDs that
     finished strictly before the START.

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayline.operators.lateness import is_late, with_arrival_watermark
-from wayline.operators.scan import row_sequence, running_last, time_bucket
+from wayline.operators.scan import GLOBAL_BUCKET_SECONDS, KEYED_BUCKET_SECONDS, row_sequence, running_last, time_bucket
 from wayline.sources.tables import read_records
 
 #: Watermark delays: per-car sorting and lateness, and the whole-stream sort.
@@ -72,13 +72,13 @@ def car_window_counts(readings: DataFrame, delay_seconds: int = CAR_DELAY_SECOND
     return kept.groupBy(start.alias("window_start"), "car_id").agg(F.count("*").alias("n"))
 
 
-def car_events_sorted(readings: DataFrame, delay_seconds: int = CAR_DELAY_SECONDS, bucket_seconds: int = 3600) -> DataFrame:
+def car_events_sorted(readings: DataFrame, delay_seconds: int = CAR_DELAY_SECONDS, bucket_seconds: int = KEYED_BUCKET_SECONDS) -> DataFrame:
     kept = with_arrival_watermark(readings, delay_seconds).where(~is_late())
     seq = row_sequence(kept, ["car_id"], ["ts", "id"], time_bucket("ts", bucket_seconds))
     return seq.select("car_id", "seq", "id", "ts", "speed", "throttle")
 
 
-def events_sorted(readings: DataFrame, delay_seconds: int = SORT_DELAY_SECONDS, bucket_seconds: int = 600) -> DataFrame:
+def events_sorted(readings: DataFrame, delay_seconds: int = SORT_DELAY_SECONDS, bucket_seconds: int = GLOBAL_BUCKET_SECONDS) -> DataFrame:
     """Whole-stream event-time order: each time bucket is numbered in its own
     task and offset by the counts of earlier buckets."""
     kept = with_arrival_watermark(readings, delay_seconds).where(~is_late())
@@ -99,7 +99,7 @@ def driving_sessions(readings: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
     return _labelled(s.select("car_id", *SUMMARY_COLUMNS[:-1]))
 
 
-def driving_segments(readings: DataFrame, need_stop_before: bool = False, bucket_seconds: int = 3600) -> DataFrame:
+def driving_segments(readings: DataFrame, need_stop_before: bool = False, bucket_seconds: int = KEYED_BUCKET_SECONDS) -> DataFrame:
     """Runs of moving readings closed by a stop (speed 0), per car in
     ``(ts, id)`` order. With ``need_stop_before`` a stop must also directly
     precede the run (the pattern stop, moving+, stop).

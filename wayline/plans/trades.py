@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayline.operators.scan import running_last, time_bucket
+from wayline.operators.scan import KEYED_BUCKET_SECONDS, running_last, time_bucket
 from wayline.sources.tables import read_table
 
 ENRICHED_COLUMNS = ["ts", "customer_id", "trade_info", "customer_ts", "customer_info"]
@@ -57,14 +57,14 @@ def _asof(
     )
 
 
-def trades_asof_customer(trades: DataFrame, versions: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+def trades_asof_customer(trades: DataFrame, versions: DataFrame, bucket_seconds: int = KEYED_BUCKET_SECONDS) -> DataFrame:
     """Each trade with the version of greatest ``ts`` at or before the trade;
     among versions with equal ``ts`` the last to arrive (then the larger
     info) wins. Versions sort before trades at equal times."""
     return _asof(trades, versions, "ts", ["arrival_ts", "customer_info"], bucket_seconds)
 
 
-def trades_latest_customer(trades: DataFrame, versions: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+def trades_latest_customer(trades: DataFrame, versions: DataFrame, bucket_seconds: int = KEYED_BUCKET_SECONDS) -> DataFrame:
     """Each trade with the version that had arrived most recently by the
     trade's arrival (ties: larger ``ts``, then larger info)."""
     return _asof(trades, versions, "arrival_ts", ["ts", "customer_info"], bucket_seconds)
