@@ -12,13 +12,20 @@ import uuid
 from pyspark.sql import SparkSession
 
 #: Settings every job relies on: UTC instants, adaptive execution with
-#: skew-join splitting, and parquet vectorised reads.
+#: skew-join splitting, and parquet vectorised reads. Shuffle partitions are
+#: sized by adaptive execution toward 128 MB each (set
+#: ``spark.sql.shuffle.partitions`` high on a cluster and let AQE coalesce);
+#: a join partition five times the median and over 256 MB is split.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
     "spark.sql.parquet.enableVectorizedReader": "true",
+    "spark.sql.parquet.filterPushdown": "true",
 }
 
 
