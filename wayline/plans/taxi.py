@@ -16,7 +16,7 @@ from wayline.functions.rides import (
     FARE_COLUMNS, RIDE_COLUMNS, duration_ms, duration_s, event_lat, event_lon, event_time, micros_between,
 )
 from wayline.operators.scan import running_sum, time_bucket
-from wayline.sources.tables import read_records
+from wayline.sources.tables import read_records, read_table
 
 #: Tumbling window of the tips report and its event-time allowance.
 TIPS_WINDOW = "1 hour"
@@ -123,8 +123,13 @@ def driver_event_counts(rides: DataFrame) -> DataFrame:
 
 
 def exact_tip_sum(col: str = "tip") -> Column:
-    """Sum of FLOAT amounts without rounding, returned as DOUBLE."""
-    scaled = (F.col(col).cast("double") * F.lit(_TIP_SCALE)).cast("bigint")
+    """Sum of FLOAT amounts without rounding, returned as DOUBLE.
+
+    Each amount becomes an exact integer count of 2^-40 dollars; the counts
+    are summed as DECIMAL(38, 0), so even a key holding a third of all rows
+    cannot overflow, and the sum is rounded once when cast to DOUBLE.
+    """
+    scaled = (F.col(col).cast("double") * F.lit(_TIP_SCALE)).cast("bigint").cast("decimal(38,0)")
     return (F.sum(scaled).cast("double") / F.lit(_TIP_SCALE))
 
 
@@ -135,6 +140,24 @@ def hourly_tips(fares: DataFrame, size: str = TIPS_WINDOW) -> DataFrame:
     ).select(F.col("w.end").alias("window_end"), "driver_id", "tips")
 
 
+def driver_day_earnings(ended_rides: DataFrame, fares: DataFrame) -> DataFrame:
+    """Rides, revenue, tips and tolls per driver and UTC day of pick-up.
+
+    Only fares of rides that have an END event count, so fares naming a
+    ride that never finished (or never existed) are left out. ``ended_rides``
+    holds the ``ride_id`` of END events; copies there do no harm because the
+    semi join keeps each fare once. Partial aggregation before the shuffle
+    folds a busy driver's fares into one row per task.
+    """
+    paid = fares.join(ended_rides.select("ride_id"), "ride_id", "left_semi")
+    return paid.groupBy(F.to_date("start_time").alias("day"), "driver_id").agg(
+        F.count("*").alias("rides"),
+        exact_tip_sum("total_fare").alias("revenue"),
+        exact_tip_sum("tip").alias("tips"),
+        exact_tip_sum("tolls").alias("tolls"),
+    )
+
+
 def hourly_max_tips(fares: DataFrame, size: str = TIPS_WINDOW) -> DataFrame:
     """The best-tipped driver of every hour; ties go to the smaller id."""
     best = hourly_tips(fares, size).groupBy("window_end").agg(
@@ -399,6 +422,12 @@ def trip_facts_batch_job(spark, folder):
     return trip_facts(load_rides(spark, folder), load_fares(spark, folder))
 
 
+def driver_day_earnings_job(spark, folder):
+    ends = read_table(spark, folder, "ride_events", ["ride_id", "is_start"]).where(~F.col("is_start"))
+    fares = load_fares(spark, folder, ["ride_id", "driver_id", "start_time", "tip", "tolls", "total_fare"])
+    return driver_day_earnings(ends, fares)
+
+
 def hourly_max_tips_batch_job(spark, folder):
     return hourly_max_tips(load_fares(spark, folder, ["ride_id", "driver_id", "start_time", "tip"]))
 
@@ -411,7 +440,6 @@ def ride_messages_roundtrip_job(spark, folder):
     """Export complete ride events as messages and import them back."""
     from wayline.session import scratch_path
     from wayline.sources.ride_messages import read_ride_messages, write_ride_messages
-    from wayline.sources.tables import read_table
 
     rides = read_table(spark, folder, "ride_events").where(
         F.col("end_lon").isNotNull() & F.col("end_lat").isNotNull() & F.col("passenger_cnt").isNotNull()
