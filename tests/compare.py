@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 
 import duckdb
@@ -28,6 +29,8 @@ def _normalise(frame: pd.DataFrame) -> list[tuple]:
             frame[col] = series.astype("datetime64[us]")
         elif series.dtype.kind == "f":
             frame[col] = series.round(6)
+        elif series.map(lambda v: isinstance(v, datetime.date)).any():
+            frame[col] = pd.to_datetime(series).astype("datetime64[us]")
     frame = frame.astype(object).where(frame.notna(), None)
     rows = map(tuple, frame.itertuples(index=False))
     return sorted(rows, key=lambda row: tuple((v is None, str(v)) for v in row))
