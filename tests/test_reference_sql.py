@@ -24,6 +24,7 @@ JOBS = {
     "top_bike_route": bikes.top_bike_route_job,
     "distinct_bikes": bikes.distinct_bikes_job,
     "long_bike_trips": bikes.long_bike_trips_job,
+    "station_daily_flow": bikes.station_daily_flow_job,
     "posts_in_period": tags.posts_in_period_job,
     "post_tags": tags.post_tags_job,
     "tag_counts": tags.tag_counts_job,

@@ -157,6 +157,36 @@ def long_trips(trips: DataFrame, min_seconds: int = LONG_TRIP_SECONDS, n: int =
     )
 
 
+
+def station_daily_flow(trips: DataFrame, stations: DataFrame) -> DataFrame:
+    """Departures, arrivals and net inflow (arrivals minus departures) per
+    station and UTC day, the numbers a rebalancing crew plans from.
+
+    Each trip becomes two ledger rows, its start terminal on its start day
+    and its end terminal on its end day, and one aggregation sums them: a
+    single shuffle on (station, day) with partial sums before it, so a busy
+    station costs one row per task. Terminals missing from the station list
+    keep their rows with a null name; a trip with an unreadable date counts
+    under a null day.
+    """
+    ledger = with_trip_times(trips).selectExpr(
+        "stack(2,"
+        " start_terminal, to_date(start_time), 1, 0,"
+        " end_terminal, to_date(end_time), 0, 1)"
+        " AS (station_id, day, departure, arrival)"
+    )
+    flow = ledger.groupBy("station_id", "day").agg(
+        F.sum("departure").cast("bigint").alias("departures"),
+        F.sum("arrival").cast("bigint").alias("arrivals"),
+    )
+    names = bounded_broadcast(
+        stations.select("station_id", F.col("name").alias("station_name")), STATION_BROADCAST_ROWS
+    )
+    return flow.join(names, "station_id", "left").select(
+        "station_id", "station_name", "day", "departures", "arrivals",
+        (F.col("arrivals") - F.col("departures")).alias("net_inflow"),
+    )
+
 # --- jobs over a table folder ------------------------------------------------------
 
 def station_start_trips_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -202,6 +232,11 @@ def long_bike_trips_job(spark: SparkSession, folder: str) -> DataFrame:
     return long_trips(load_trips(spark, folder, ["trip_id", "bike_id", "duration"]))
 
 
+
+def station_daily_flow_job(spark: SparkSession, folder: str) -> DataFrame:
+    trips = load_trips(spark, folder, ["trip_id", "start_terminal", "end_terminal", "start_date", "end_date"])
+    return station_daily_flow(trips, read_records(spark, folder, "bike_stations", ["station_id", "name"]))
+
 def bike_share_report_job(spark: SparkSession, folder: str) -> DataFrame:
     """The whole fleet report in one plan, one row per answer.
 
