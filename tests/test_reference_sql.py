@@ -48,6 +48,7 @@ JOBS = {
     "hourly_tips": taxi.hourly_tips_job,
     "hourly_max_tips": taxi.hourly_max_tips_batch_job,
     "driver_day_earnings": taxi.driver_day_earnings_job,
+    "payment_day_summary": taxi.payment_day_summary_job,
     "popular_places": taxi.popular_places_job,
     "cell_trailing_arrivals": taxi.cell_trailing_arrivals_job,
     "latest_taxi_event": taxi.latest_taxi_event_batch_job,

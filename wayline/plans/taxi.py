@@ -158,6 +158,24 @@ def driver_day_earnings(ended_rides: DataFrame, fares: DataFrame) -> DataFrame:
     )
 
 
+
+def payment_day_summary(fares: DataFrame) -> DataFrame:
+    """Fares, tipped fares, revenue and tips per UTC pick-up day and payment
+    method, the method written in capitals without surrounding spaces (so
+    ``card`` and ``CARD`` count together; a missing method stays null).
+
+    Two methods carry nearly all fares; partial aggregation before the
+    shuffle folds each task's fares into one row per day and method, so the
+    hot groups cost no more than the rare ones.
+    """
+    method = F.upper(F.trim("payment_type")).alias("payment_type")
+    return fares.groupBy(F.to_date("start_time").alias("day"), method).agg(
+        F.count("*").alias("fares"),
+        F.count_if(F.col("tip") > 0).alias("tipped"),
+        exact_tip_sum("total_fare").alias("revenue"),
+        exact_tip_sum("tip").alias("tips"),
+    )
+
 def hourly_max_tips(fares: DataFrame, size: str = TIPS_WINDOW) -> DataFrame:
     """The best-tipped driver of every hour; ties go to the smaller id."""
     best = hourly_tips(fares, size).groupBy("window_end").agg(
@@ -428,6 +446,10 @@ def driver_day_earnings_job(spark, folder):
     return driver_day_earnings(ends, fares)
 
 
+
+def payment_day_summary_job(spark, folder):
+    return payment_day_summary(load_fares(spark, folder, ["ride_id", "start_time", "payment_type", "tip", "total_fare"]))
+
 def hourly_max_tips_batch_job(spark, folder):
     return hourly_max_tips(load_fares(spark, folder, ["ride_id", "driver_id", "start_time", "tip"]))
 
