@@ -7,6 +7,7 @@ On a cluster that setting names shared storage; the library only reads it.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -46,10 +47,13 @@ def _configured_root(spark: SparkSession) -> str | None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when no checkpoint folder is configured: jobs must not fall back
-    to a machine-local folder.
+    A session on one machine (``local[n]``) without that setting gets a new
+    temporary folder. On a cluster the call raises instead: a machine-local
+    folder would be invisible to the other machines.
     """
     root = _configured_root(spark)
+    if not root and spark.sparkContext.master.partition("[")[0] == "local":
+        root = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="wayline-checkpoints-"))
     if not root:
         raise ValueError(
             "spark.checkpoint.dir is not set; point it at shared storage "
