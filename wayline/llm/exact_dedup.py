@@ -2,12 +2,13 @@
 
 Each delivery of documents is reduced to short records (digest of the text
 without white space, length, id, file), which land in a folder that a stream
-drains. The stream's state holds one entry per digest: the document to keep,
-the file that has its text, and how many documents share it. It lives in
-RocksDB on disk, is checkpointed to the shared folder and never expires, so a
-later delivery is judged against everything seen before. Where a digest is
-hit, the full texts are compared byte by byte before documents count as
-copies.
+drains. The stream's keyed state holds, per digest, the document to keep, the
+file that has its text, and how many documents share it. It is a table in the
+shared folder to which every micro-batch adds one row per digest it met; the
+rows of a digest are merged when the state is read. State never expires, so a
+later delivery is judged against everything seen before, and a repeated
+micro-batch replaces its own rows. Where a digest is hit, the full texts are
+compared byte by byte before documents count as copies.
 """
 
 from __future__ import annotations
@@ -17,12 +18,13 @@ from pyspark.sql import functions as F
 
 from wayline.llm.common import documents, same, written
 from wayline.session import scratch_path
-from wayline.streaming.runtime import drain, use_rocksdb_state
+from wayline.streaming.runtime import drain
 
 #: Deleted before texts are compared.
 SPACES = " \t\n\x0b\x0c\r"
 #: Bytes of records that one micro-batch of the stream takes.
 BATCH_BYTES = 32 << 30
+STATE = "digest string, group_size long, best struct<n_chars: long, not_id: long, file: string>"
 
 
 def normalised(text: Column) -> Column:
@@ -66,24 +68,27 @@ class SeenTexts:
         fresh.write.parquet(delivery)
         rows = self.spark.read.schema(fresh.schema).parquet(delivery)
         rows.select("doc_id", "digest", "n_chars", "file").write.mode("append").parquet(landing)
-        use_rocksdb_state(self.spark)
         arriving = self.spark.readStream.schema("doc_id long, digest string, n_chars long, file string").option("maxBytesPerTrigger", str(self.batch_bytes)).parquet(landing)
-        # bitwise not turns the smallest id into the largest; a null id comes last
-        best = F.max(F.struct("n_chars", F.bitwise_not("doc_id").alias("not_id"), "file"))
-        state = arriving.groupBy("digest").agg(F.count("*").alias("group_size"), best.alias("best"))
-        drain(state.writeStream.format("noop").outputMode("update"), f"{self.path}/state")
+
+        def remember(batch: DataFrame, number: int) -> None:
+            # bitwise not turns the smallest id into the largest; a null id comes last
+            best = F.max(F.struct("n_chars", F.bitwise_not("doc_id").alias("not_id"), "file"))
+            state = batch.groupBy("digest").agg(F.count("*").alias("group_size"), best.alias("best"))
+            state.write.mode("overwrite").parquet(f"{self.path}/state/batch={number}")
+
+        drain(arriving.writeStream.foreachBatch(remember), f"{self.path}/progress")
         return rows
 
     def groups(self) -> DataFrame:
         """One row per digest seen so far: ``digest, group_size, keep_id, keep_chars, keep_file``."""
-        entries = self.spark.read.format("statestore").load(f"{self.path}/state")
-        size, best = (f"value.`{name}`" for name in entries.schema["value"].dataType.names)
-        return entries.select(
-            F.col("key.digest"),
-            F.col(size).alias("group_size"),
-            F.bitwise_not(F.col(f"{best}.not_id")).alias("keep_id"),
-            F.col(f"{best}.n_chars").alias("keep_chars"),
-            F.col(f"{best}.file").alias("keep_file"),
+        state = self.spark.read.schema(STATE).parquet(f"{self.path}/state")
+        merged = state.groupBy("digest").agg(F.sum("group_size").alias("group_size"), F.max("best").alias("best"))
+        return merged.select(
+            "digest",
+            "group_size",
+            F.bitwise_not("best.not_id").alias("keep_id"),
+            F.col("best.n_chars").alias("keep_chars"),
+            F.col("best.file").alias("keep_file"),
         )
 
 
