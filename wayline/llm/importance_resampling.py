@@ -8,8 +8,10 @@ Adding Gumbel noise to the log weights and taking the ``k`` largest samples
 others, "Data selection for language models via importance resampling",
 2023).
 
-The n-grams are character sequences of four bytes, so that they carry over to
+The n-grams are character sequences of two bytes, so that they carry over to
 unseen words, and one more kind: whether a word repeats the one before it.
+They are counted by language, so that the languages' shares among the labelled
+documents do not weigh on the others.
 """
 
 from __future__ import annotations
@@ -19,16 +21,19 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayline.llm.common import documents, same, written
 from wayline.llm.words import slices, split, sums
 from wayline.sources.tables import read_table
 
-#: Buckets that n-grams hash into; the last two count words by repetition.
-BUCKETS = 1 << 16
-NGRAM = 4
+#: Buckets that the n-grams of a language hash into; the last two count words
+#: by repetition.
+BUCKETS = 1 << 12
+#: Groups that languages hash into.
+LANGUAGES = 64
+NGRAM = 2
 #: Labelled good documents that the target model is counted from.
 TARGET_DOCUMENTS = 20_000
 #: Scale of the Gumbel noise, in nats of the log weight.
@@ -63,6 +68,16 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return _interleave(grams[inside], gram_ends, BUCKETS - 2 + repeats, words.offsets)
 
 
+def grouped_features(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """``features`` of ``text``, in the buckets of each row's ``language`` group."""
+    found, ends = features(rows.column("text"))
+    return found + np.repeat(rows.column("language").to_numpy().astype(np.int64) * BUCKETS, np.diff(ends)), ends
+
+
+def language_group() -> Column:
+    return F.pmod(F.xxhash64("lang"), F.lit(LANGUAGES)).cast("int").alias("language")
+
+
 def _interleave(a: np.ndarray, a_ends: np.ndarray, b: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each text its part of ``a``, then its part of ``b``."""
     place_a = np.arange(len(a)) + np.repeat(b_ends[:-1], np.diff(a_ends))
@@ -77,29 +92,34 @@ def log_ratio(docs: DataFrame, target: DataFrame) -> np.ndarray:
 
     ``target`` holds the ids of target documents, a bounded number. Counts
     cover all of ``docs``; each task sends one number per bucket, and the
-    driver gets a table of ``BUCKETS`` rows whatever the input.
+    driver gets a table of fixed size whatever the input.
     """
 
+    size = LANGUAGES * BUCKETS
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, BUCKETS), np.int64)
+        total = np.zeros((2, size), np.int64)
         for rows in slices(batches):
-            found, ends = features(rows.column("text"))
-            total[0] += np.bincount(found, minlength=BUCKETS)
+            found, ends = grouped_features(rows)
+            total[0] += np.bincount(found, minlength=size)
             chosen = np.repeat(rows.column("chosen").to_numpy(zero_copy_only=False), np.diff(ends))
-            total[1] += np.bincount(found[chosen], minlength=BUCKETS)
+            total[1] += np.bincount(found[chosen], minlength=size)
         used = np.flatnonzero(total[0])
         yield pa.RecordBatch.from_pydict({"bucket": used, "raw": total[0][used], "target": total[1][used]})
 
     ids = F.broadcast(target.select(F.col("doc_id").alias("id"), F.lit(True).alias("marked")))
-    marked = docs.select("doc_id", "text").join(ids, F.col("doc_id") == F.col("id"), "left")
-    marked = marked.select("text", F.coalesce("marked", F.lit(False)).alias("chosen"))
+    marked = docs.select("doc_id", "text", language_group()).join(ids, F.col("doc_id") == F.col("id"), "left")
+    marked = marked.select("text", "language", F.coalesce("marked", F.lit(False)).alias("chosen"))
     counts = marked.mapInArrow(count, "bucket long, raw long, target long")
     counts = counts.groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toPandas()
-    totals = np.ones((2, BUCKETS))
-    for row, name in enumerate(("target", "raw")):
-        totals[row, counts["bucket"]] += counts[name]
-    totals = np.log(totals / totals.sum(axis=1, keepdims=True))
-    return totals[0] - totals[1] if counts["target"].sum() else np.zeros(BUCKETS)
+    raw, chosen = np.zeros(size), np.zeros(size)
+    raw[counts["bucket"]], chosen[counts["bucket"]] = counts["raw"], counts["target"]
+    totals = [x.reshape(LANGUAGES, BUCKETS).sum(axis=1) for x in (chosen, raw)]
+    share = np.repeat(totals[0] / np.maximum(totals[1], 1), BUCKETS)
+    # A document's own n-gram is among the raw ones, so one is taken off there.
+    # One more count on both sides keeps buckets that are rarely seen near a
+    # ratio of 1, and a language without labels has no other ratio.
+    return np.where(share > 0, np.log((chosen + 1) / (np.maximum(raw - 1, 0) * share + 1)), 0.0)
 
 
 def weights(docs: DataFrame, ratio: np.ndarray, temperature: float = TEMPERATURE, seed: int = SEED) -> DataFrame:
@@ -111,10 +131,10 @@ def weights(docs: DataFrame, ratio: np.ndarray, temperature: float = TEMPERATURE
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches):
-            found, ends = features(rows.column("text"))
+            found, ends = grouped_features(rows)
             yield pa.RecordBatch.from_pydict({"doc_id": rows.column("doc_id"), "log_weight": sums(shared.value[found], ends)})
 
-    weighed = docs.select("doc_id", "text").mapInArrow(weigh, "doc_id long, log_weight double")
+    weighed = docs.select("doc_id", "text", language_group()).mapInArrow(weigh, "doc_id long, log_weight double")
     uniform = (F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     return weighed.withColumn("drawn", F.col("log_weight") - temperature * F.log(-F.log(uniform)))
 
