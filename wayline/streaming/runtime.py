@@ -26,6 +26,10 @@ from wayline.sources.tables import table_path
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+#: Bytes of files that one micro-batch reads, so a failure repeats little.
+BATCH_BYTES = 64 << 30
+
+
 def use_rocksdb_state(spark: SparkSession) -> None:
     """Keep streaming state in RocksDB unless the session names a provider."""
     key = "spark.sql.streaming.stateStore.providerClass"
@@ -39,11 +43,11 @@ def table_stream(
     folder: str,
     name: str,
     columns: list[str] | None = None,
-    max_files_per_trigger: int | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Table ``name`` of ``folder`` read as a file stream (files in arrival order)."""
     path = table_path(folder, name)
-    return file_stream(spark, path, spark.read.parquet(path).schema, columns, max_files_per_trigger)
+    return file_stream(spark, path, spark.read.parquet(path).schema, columns, batch_bytes)
 
 
 def file_stream(
@@ -51,7 +55,7 @@ def file_stream(
     path: str,
     schema: StructType,
     columns: list[str] | None = None,
-    max_files_per_trigger: int | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Parquet files under ``path`` as a stream with a fixed schema."""
     reader = spark.readStream.schema(schema)
@@ -60,9 +64,7 @@ def file_stream(
         # a file source lists folders; a one-file table is matched by a glob
         reader = reader.option("basePath", parent)
         path = f"{parent}/{{{path.rstrip('/').rsplit('/', 1)[-1]}}}"
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    df = reader.parquet(path)
+    df = reader.option("maxBytesPerTrigger", str(batch_bytes)).parquet(path)
     return df.select(*columns) if columns else df
 
 
