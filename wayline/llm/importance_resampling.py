@@ -39,6 +39,8 @@ TARGET_DOCUMENTS = 20_000
 #: Scale of the Gumbel noise, in nats of the log weight.
 TEMPERATURE = 0.1
 SEED = 20_240_304
+#: Bytes of text whose n-grams are held at once; each takes some 50 bytes.
+PIECE_BYTES = 1 << 20
 #: Scores that may be ordered on one machine to find the last one sampled.
 SMALL = 10_000
 
@@ -99,7 +101,7 @@ def log_ratio(docs: DataFrame, target: DataFrame) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((2, size), np.int64)
-        for rows in slices(batches):
+        for rows in slices(batches, size=PIECE_BYTES):
             found, ends = grouped_features(rows)
             total[0] += np.bincount(found, minlength=size)
             chosen = np.repeat(rows.column("chosen").to_numpy(zero_copy_only=False), np.diff(ends))
@@ -130,7 +132,7 @@ def weights(docs: DataFrame, ratio: np.ndarray, temperature: float = TEMPERATURE
     shared = docs.sparkSession.sparkContext.broadcast(ratio)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in slices(batches):
+        for rows in slices(batches, size=PIECE_BYTES):
             found, ends = grouped_features(rows)
             yield pa.RecordBatch.from_pydict({"doc_id": rows.column("doc_id"), "log_weight": sums(shared.value[found], ends)})
 
