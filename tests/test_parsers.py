@@ -5,7 +5,7 @@ The lines below are made up for the test, including deliberately broken ones.
 
 from __future__ import annotations
 
-from wayline.sources import car_lines, taxi_csv
+from wayline.sources import bikes, car_lines, taxi_csv
 
 
 def _lines(spark, texts):
@@ -65,3 +65,11 @@ def test_car_lines_mixed_separators_and_quarantine(spark):
     assert len(rows) == 2 and all(r.engine_load is None and r.speed == 42.0 for r in rows)
     assert str(rows[0].ts) == "2024-03-04 10:00:05"
     assert bad.count() == 2
+
+
+def test_bike_trip_fields_with_nothing_in_them(spark, tmp_path):
+    good = "1,60,3/4/2024 9:5,A,1,3/4/2024 9:6,B,2,7,Subscriber,"
+    (tmp_path / "trips.csv").write_text("\n".join(["trip_id,b,c,d,e,f,g,h,i,j,k", good, "trip_id,b,c,d,e,f,g,h,i,j,k", good[1:]]) + "\n")
+    trips, bad = bikes.ingest_bike_trips(spark, str(tmp_path))
+    assert [(r.trip_id, r.zip_code) for r in trips.collect()] == [(1, "")]
+    assert [r.trip_id for r in bad.collect()] == [""]

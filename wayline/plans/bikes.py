@@ -14,7 +14,7 @@ from wayline.functions.geo import degree_distance, haversine_km
 from wayline.operators.broadcast import bounded_broadcast
 from wayline.operators.scan import row_sequence, time_bucket
 from wayline.sources.bikes import parse_trip_date
-from wayline.sources.tables import read_records, read_table
+from wayline.sources.tables import distinct_records, read_records, read_table
 
 #: Trips strictly longer than this many seconds are long.
 LONG_TRIP_SECONDS = 10800
@@ -146,10 +146,11 @@ def distinct_bikes(trips: DataFrame) -> DataFrame:
 def long_trips(trips: DataFrame, min_seconds: int = LONG_TRIP_SECONDS, n: int = 10) -> DataFrame:
     """The ``n`` shortest trips lasting strictly more than ``min_seconds``.
 
-    The filter reaches the Parquet scan; the top-k runs as a per-partition
-    take-ordered before one small merge.
+    ``trips`` may hold copies, which are equal: the filter comes first and
+    reaches the Parquet scan. The top-k runs as a per-partition take-ordered
+    before one small merge.
     """
-    longer = trips.where(F.col("duration") > F.lit(min_seconds))
+    longer = distinct_records(trips.where(F.col("duration") > F.lit(min_seconds)), "bike_trips")
     top = longer.orderBy("duration", "trip_id").limit(n)
     w = Window.orderBy("duration", "trip_id")
     return top.select(
@@ -229,7 +230,7 @@ def distinct_bikes_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def long_bike_trips_job(spark: SparkSession, folder: str) -> DataFrame:
-    return long_trips(load_trips(spark, folder, ["trip_id", "bike_id", "duration"]))
+    return long_trips(read_table(spark, folder, "bike_trips", ["trip_id", "bike_id", "duration"]))
 
 
 
@@ -242,18 +243,18 @@ def bike_share_report_job(spark: SparkSession, folder: str) -> DataFrame:
 
     Answers: departing and arriving trip counts matched to stations, the
     bike with the most riding time and its number of legs, the farthest
-    station pair, the number of bikes, and the long trips listed. Trips are
-    read once and cached for the five questions.
+    station pair, the number of bikes, and the long trips listed. Each
+    question reads only its own columns.
     """
-    trips = load_trips(spark, folder).cache()
+    trips = load_trips(spark, folder)
     stations = load_stations(spark, folder)
     departures = station_trips(trips, stations, "start_terminal").agg(F.count("*").alias("v"))
     arrivals = station_trips(trips, stations, "end_terminal").agg(F.count("*").alias("v"))
     best = top_bike(trips)
     legs = top_bike_route(trips).agg(F.count("*").alias("v"))
     far = farthest_pair(stations)
-    bikes = distinct_bikes(trips)
-    long_ = long_trips(trips)
+    bikes = distinct_bikes(read_table(spark, folder, "bike_trips", ["bike_id"]))
+    long_ = long_trips(read_table(spark, folder, "bike_trips", ["trip_id", "bike_id", "duration"]))
     s = F.col("v").cast("string")
     parts = [
         departures.select(F.lit("departing_trips").alias("question"), F.lit(1).alias("item"), s.alias("answer")),

@@ -1,7 +1,8 @@
 """Language popularity from tagged Q&A posts.
 
-Posts are de-duplicated by id, restricted to the reporting period and split
-into one row per tag. Tags are matched against a small, fixed language list
+Posts are restricted to the reporting period, copies are removed by id, and
+each is split into one row per tag. Copies of a post are equal, so the filter
+comes first and reaches the Parquet scan. Tags are matched against a small, fixed language list
 that is broadcast behind a row-count check.
 """
 
@@ -14,7 +15,7 @@ from wayline.operators.broadcast import bounded_broadcast
 from wayline.session import scratch_path
 from wayline.sources.bikes import ingest_languages
 from wayline.sources.posts_xml import read_posts_xml, write_posts_xml
-from wayline.sources.tables import distinct_records, read_records, read_table
+from wayline.sources.tables import distinct_records, read_table
 
 #: Reporting period, both ends inclusive (UTC).
 PERIOD_START = "2010-01-01 00:00:00"
@@ -25,7 +26,8 @@ LANGUAGE_BROADCAST_ROWS = 100_000
 
 
 def load_posts(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
-    return read_records(spark, folder, "posts", columns)
+    """Rows of ``posts``, copies included."""
+    return read_table(spark, folder, "posts", columns)
 
 
 def load_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,11 +36,9 @@ def load_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def posts_in_period(posts: DataFrame, start: str = PERIOD_START, end: str = PERIOD_END) -> DataFrame:
-    """Tagged posts created from ``start`` to ``end`` inclusive."""
-    return posts.where(
-        F.col("tags").isNotNull()
-        & F.col("creation_date").between(F.to_timestamp(F.lit(start)), F.to_timestamp(F.lit(end)))
-    )
+    """Tagged posts created from ``start`` to ``end`` inclusive, copies removed."""
+    inside = F.col("creation_date").between(F.to_timestamp(F.lit(start)), F.to_timestamp(F.lit(end)))
+    return distinct_records(posts.where(F.col("tags").isNotNull() & inside), "posts")
 
 
 def post_tags(posts: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -88,8 +88,8 @@ def top_languages_per_year(posts: DataFrame, languages: DataFrame, n: int = 10)
     only sees distinct tags of a year.
     """
     tagged = post_tags(
-        posts.where(F.col("tags").isNotNull()).withColumn("year", F.year("creation_date")).where(
-            F.col("year").between(FIRST_YEAR, LAST_YEAR)
+        posts_in_period(posts, f"{FIRST_YEAR}-01-01 00:00:00", f"{LAST_YEAR}-12-31 23:59:59.999999").withColumn(
+            "year", F.year("creation_date")
         ),
         keep=["year"],
     )
@@ -129,7 +129,7 @@ def posts_in_period_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def post_tags_job(spark: SparkSession, folder: str) -> DataFrame:
     posts = load_posts(spark, folder, ["id", "tags"]).where(F.col("tags").isNotNull())
-    return post_tags(posts)
+    return post_tags(distinct_records(posts, "posts"))
 
 
 def tag_counts_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,10 +148,6 @@ def top_languages_per_year_job(spark: SparkSession, folder: str) -> DataFrame:
     return top_languages_per_year(load_posts(spark, folder, _POST_COLS), load_languages(spark, folder))
 
 
-def ingest_languages_job(spark: SparkSession, folder: str) -> DataFrame:
-    return load_languages(spark, folder)
-
-
 def report_parquet_roundtrip_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write the tag counts as a Parquet report and read the report back."""
     report = scratch_path(spark, "tag-report")
@@ -172,6 +168,6 @@ def language_popularity_report(
     """The tag report job: posts from an XML dump and languages from a CSV
     list in, a Parquet report at ``report`` out (read back and ordered by
     count, then language)."""
-    posts = distinct_records(read_posts_xml(spark, posts_xml, ["id", "creation_date", "tags"]), "posts")
+    posts = read_posts_xml(spark, posts_xml, ["id", "creation_date", "tags"])
     popularity(posts, ingest_languages(spark, languages_csv)).write.parquet(report)
     return spark.read.parquet(report).orderBy(F.col("count_posts").desc(), F.col("language"))

@@ -118,19 +118,20 @@ def rides_per_hour(rides: DataFrame) -> DataFrame:
     )
 
 
-def driver_event_counts(rides: DataFrame) -> DataFrame:
-    return rides.groupBy("driver_id").agg(F.count("*").alias("n"))
-
-
 def exact_tip_sum(col: str = "tip") -> Column:
     """Sum of FLOAT amounts without rounding, returned as DOUBLE.
 
-    Each amount becomes an exact integer count of 2^-40 dollars; the counts
-    are summed as DECIMAL(38, 0), so even a key holding a third of all rows
-    cannot overflow, and the sum is rounded once when cast to DOUBLE.
+    Whole dollars and the exact integer count of 2^-40 dollars beyond them are
+    summed apart as decimals, so neither a large amount nor a key holding a
+    third of all rows overflows, and the sum is rounded once when cast to
+    DOUBLE.
     """
-    scaled = (F.col(col).cast("double") * F.lit(_TIP_SCALE)).cast("bigint").cast("decimal(38,0)")
-    return (F.sum(scaled).cast("double") / F.lit(_TIP_SCALE))
+    amount = F.col(col).cast("double")
+    whole = F.floor(amount)
+    part = ((amount - whole) * F.lit(_TIP_SCALE)).cast("bigint")
+    dollars, rest = (F.sum(x.cast("decimal(19,0)")) for x in (whole, part))
+    total = dollars * F.lit(int(_TIP_SCALE)).cast("decimal(13,0)") + rest
+    return total.cast("double") / F.lit(_TIP_SCALE)
 
 
 def hourly_tips(fares: DataFrame, size: str = TIPS_WINDOW) -> DataFrame:

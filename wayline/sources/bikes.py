@@ -96,7 +96,8 @@ def ingest_bike_trips(spark: SparkSession, path: str) -> tuple[DataFrame, DataFr
 
     Header lines are dropped; copies of a trip (same ``trip_id``) count once.
     """
-    raw = _csv_reader(spark, TRIP_CSV_SCHEMA).csv(path)
+    # The CSV reader gives null for a field with nothing in it, quoted or not.
+    raw = _csv_reader(spark, TRIP_CSV_SCHEMA).csv(path).na.fill("")
     # A repeated header inside a file reads as a row whose first field is the
     # header text: it is not a trip.
     raw = raw.where(F.col("trip_id") != F.lit("trip_id"))
