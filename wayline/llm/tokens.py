@@ -1,13 +1,14 @@
 """Token ids of texts by a public tokenizer that treats words one by one.
 
-The tokenizer drops white space and never joins characters across it, so a
-text's ids are its words' ids in order. Distinct words are encoded once and
-remembered in a cache of bounded size.
+The tokenizer drops white space, never joins characters across it and ignores
+case, so a text's ids are its lower-case words' ids in order. Distinct words
+are encoded once and remembered in a cache of bounded size.
 """
 
 from __future__ import annotations
 
 import os
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,29 +34,45 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, np.ndarray] = {}
+        self.model = self.tokenizer.model
+        self._forget()
 
-    def _ids(self, words: list[str]) -> list[np.ndarray]:
-        if len(self.known) > CACHE_WORDS:
-            self.known.clear()
-        new = [w for w in words if w not in self.known]
-        fresh = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, np.uint32)) for w, e in zip(new, fresh))
-        return [self.known[w] for w in words]
+    def _forget(self) -> None:
+        """Word ``i`` of the cache has the ids from ``ends[i]`` to ``ends[i + 1]``."""
+        self.places: dict[str, int] = {}
+        self.ids = np.zeros(0, np.uint32)
+        self.ends = np.zeros(1, np.int64)
+
+    def _places(self, words: list[str]) -> np.ndarray:
+        """Places of lower-case ``words`` in the cache, which new ones join."""
+        if len(self.places) > CACHE_WORDS:
+            self._forget()
+        new = [w for w in words if w not in self.places]
+        # a word of ASCII letters is one piece that no normalising step changes
+        plain = [w for w in new if w.isascii() and w.isalpha()]
+        others = [w for w in new if not (w.isascii() and w.isalpha())]
+        found = [[t.id for t in self.model.tokenize(w)] for w in plain]
+        found += [e.ids for e in self.tokenizer.encode_batch_fast(others, add_special_tokens=False)]
+        self.places.update(zip(plain + others, range(len(self.places), len(self.places) + len(new))))
+        lengths = np.fromiter(map(len, found), np.int64, len(found))
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, lengths.sum())])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
+        return np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
 
     def encode(self, texts: pa.Array, end: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """``ids`` of all texts in a row and the ``offsets`` between texts.
 
         ``end`` is an id put after each text. A null text is empty.
         """
-        words = split(texts)
-        own = self._ids(words.vocabulary) + [np.array([] if end is None else [end], np.uint32)]
-        lengths = np.fromiter(map(len, own), np.int64, len(own))
-        starts = np.concatenate([[0], np.cumsum(lengths)[:-1]])
+        words = split(texts, lower=True)
+        places = self._places(words.vocabulary)
+        ids = np.append(self.ids, np.uint32(end or 0))
+        starts = np.append(self.ends[places], len(self.ids))
+        lengths = np.append(self.ends[places + 1] - self.ends[places], int(end is not None))
         # the end of a text is one more word
-        codes = np.insert(words.codes.astype(np.int64), words.offsets[1:], len(own) - 1)
+        codes = np.insert(words.codes.astype(np.int64), words.offsets[1:], len(places))
         ends = words.offsets + np.arange(len(words.offsets))
         counts = lengths[codes]
         after = np.concatenate([[0], np.cumsum(counts)])
-        places = np.repeat(starts[codes] - after[:-1], counts) + np.arange(after[-1])
-        return np.concatenate(own)[places], after[ends]
+        taken = np.repeat(starts[codes] - after[:-1], counts) + np.arange(after[-1])
+        return ids[taken], after[ends]
