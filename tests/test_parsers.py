@@ -73,3 +73,16 @@ def test_bike_trip_fields_with_nothing_in_them(spark, tmp_path):
     trips, bad = bikes.ingest_bike_trips(spark, str(tmp_path))
     assert [(r.trip_id, r.zip_code) for r in trips.collect()] == [(1, "")]
     assert [r.trip_id for r in bad.collect()] == [""]
+
+
+def test_numbered_lines_with_wrong_field_count_are_set_aside(spark):
+    # made-up lines: one whole, one cut short, one empty
+    trip = "1,2,2013-01-01 00:00:00,2013-01-01 00:10:00,1,-73.9,40.7,-73.8,40.8"
+    fare = "1,2,2013-01-01 00:00:00,CSH,0,0,5.5"
+    lines = lambda *values: spark.createDataFrame(list(enumerate(values, 1)), "line long, value string")
+    events, short_trips = taxi_csv.trips_to_events(lines(trip, "1,2,3", ""))
+    assert [(e.ride_id, e.is_start) for e in events.orderBy("seq").collect()] == [(1, True), (1, False)]
+    assert [tuple(r) for r in short_trips.orderBy("line").collect()] == [(2, "1,2,3", "field count"), (3, "", "field count")]
+    fares, short_fares = taxi_csv.fare_lines_to_fares(lines(fare, "1,2,3", ""))
+    assert [f.ride_id for f in fares.collect()] == [1]
+    assert [tuple(r) for r in short_fares.collect()] == [(2, "1,2,3", "field count")]

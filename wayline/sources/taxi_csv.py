@@ -164,10 +164,18 @@ def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     return joined.select((F.col("__o") + F.col("__n")).alias("line"), "value")
 
 
-def trips_to_events(trips: DataFrame, bucket_seconds: int = SEQUENCE_BUCKET_SECONDS) -> DataFrame:
-    """Numbered trip lines ``taxi,driver,pick-up,drop-off,passengers,start
-    lon,start lat,end lon,end lat`` to START and END events, numbered by
-    event time, then ride, then START first."""
+def _wrong_field_count(lines: DataFrame, fields: int) -> DataFrame:
+    """Numbered lines that do not have this many fields, with the reason."""
+    count = F.size(F.split(F.col("value"), ",", -1))
+    return lines.where(count != fields).select("line", "value", F.lit("field count").alias("reason"))
+
+
+def trips_to_events(trips: DataFrame, bucket_seconds: int = SEQUENCE_BUCKET_SECONDS) -> tuple[DataFrame, DataFrame]:
+    """``(events, quarantine)`` from numbered trip lines ``taxi,driver,pick-up,
+    drop-off,passengers,start lon,start lat,end lon,end lat``.
+
+    Each trip gives a START and an END event, numbered by event time, then
+    ride, then START first. Lines with another number of fields are set aside."""
     f = F.split(F.col("value"), ",", -1)
     trip = trips.where(F.size(f) == TRIP_FIELD_COUNT).select(
         F.col("line").alias("ride_id"),
@@ -187,15 +195,17 @@ def trips_to_events(trips: DataFrame, bucket_seconds: int = SEQUENCE_BUCKET_SECO
     )
     order = [F.col("__t"), F.col("ride_id"), F.col("is_start").desc()]
     numbered = row_sequence(events, [], order, time_bucket("__t", bucket_seconds), "seq")
-    return numbered.select("seq", *RIDE_COLUMNS)
+    return numbered.select("seq", *RIDE_COLUMNS), _wrong_field_count(trips, TRIP_FIELD_COUNT)
+
 
+def fare_lines_to_fares(lines: DataFrame, empty_payment_is_null: bool = False) -> tuple[DataFrame, DataFrame]:
+    """``(fares, quarantine)`` from numbered fare lines ``taxi,driver,time,
+    payment,tip,tolls,total``, with ``ride_id`` = line number.
 
-def fare_lines_to_fares(lines: DataFrame, empty_payment_is_null: bool = False) -> DataFrame:
-    """Numbered fare lines ``taxi,driver,time,payment,tip,tolls,total`` to
-    fares with ``ride_id`` = line number; empty lines are skipped."""
+    Empty lines are skipped; others with another number of fields are set aside."""
     f = F.split(F.col("value"), ",", -1)
     cols, ok = _fare_fields(f, 0, F.col("line"), F.lit(True))
     fares = lines.where((F.col("value") != "") & (F.size(f) == FARE_FIELD_COUNT - 1)).select(*cols)
     if empty_payment_is_null:
         fares = fares.withColumn("payment_type", F.when(F.col("payment_type") != "", F.col("payment_type")))
-    return fares
+    return fares, _wrong_field_count(lines.where("value != ''"), FARE_FIELD_COUNT - 1)
