@@ -223,6 +223,11 @@ def test_archive_audit(spark, tmp_path):
     assert {(399, "altered"), (2999, "missing right")} <= found and (398, "altered") not in found
 
 
+def test_replicas_name_files_alike(spark):
+    path = "file:/a/part-1-c2/part-00003-0b1e12a4-c93d-4e81-c551-1e12358bc4ad-c001.txt.gz"
+    assert spark.range(1).select(warc.file_number(F.lit(path))).first()[0] == "00003-001"
+
+
 def test_damaged_record_heads():
     record = b"WARC/1.1\r\nContent-Length: 2\r\n\r\nab\r\n\r\n"
     damaged = record.replace(b"Length", b"L#ngth")  # made up for the test

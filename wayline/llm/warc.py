@@ -85,6 +85,12 @@ def _unzipped(data: bytes) -> bytes:
     return b"".join(out)
 
 
+def file_number(path: Column) -> Column:
+    """What names the same file in each replica: its partition and its number
+    there, without the random id between them."""
+    return F.regexp_replace(path, r"^.*/part-(\d+)-.*-c(\d+)\.[^/]*$", "$1-$2")
+
+
 def record_digests(spark: SparkSession, path: str) -> DataFrame:
     """``file, offset, page_id, digest`` of every record of an archive; the
     digest covers head and body, and a damaged head has no ``page_id``."""
@@ -103,8 +109,7 @@ def record_digests(spark: SparkSession, path: str) -> DataFrame:
                 )
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path)
-    number = F.concat_ws("-", F.regexp_extract("path", r"part-(\d+)", 1), F.regexp_extract("path", r"-c(\d+)", 1))
-    return files.select(number.alias("file"), "content").mapInArrow(read, "file string, offset long, page_id long, digest string")
+    return files.select(file_number(F.col("path")).alias("file"), "content").mapInArrow(read, "file string, offset long, page_id long, digest string")
 
 
 def _ordered_digest(order: str, digest: str) -> Column:
