@@ -96,6 +96,12 @@ def test_near_duplicates(docs):
     assert all(r.kept == (i == expected[i]) for i, r in found.items())
 
 
+def test_near_duplicates_of_texts_shorter_than_a_shingle(spark):
+    for n in range(1, 5):
+        rows = spark.createDataFrame([(1, " ".join(BASE[:n]))], "doc_id long, text string")
+        assert [tuple(r) for r in near_dedup.near_duplicates(rows).collect()] == [(1, 1, 1, True)]
+
+
 def test_links_connect_what_all_pairs_would():
     pick = np.random.default_rng(3)
     sets = [np.unique(pick.choice(60, 50, replace=False)).astype(np.uint64) for _ in range(60)]

@@ -60,7 +60,7 @@ def shingle_sets(texts: pa.Array, size: int = WORDS_PER_SHINGLE) -> list[np.ndar
     step = np.uint64(0x9E3779B97F4A7C15)
     runs = np.zeros(max(len(hashes) - size + 1, 0), np.uint64)
     for k in range(size):
-        runs = runs * step + hashes[k : len(hashes) - size + 1 + k]
+        runs = runs * step + hashes[k : k + len(runs)]
     runs = _scatter(runs)
     sets = []
     for start, stop in zip(words.offsets, words.offsets[1:]):
