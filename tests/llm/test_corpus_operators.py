@@ -102,6 +102,21 @@ def test_near_duplicates_of_texts_shorter_than_a_shingle(spark):
         assert [tuple(r) for r in near_dedup.near_duplicates(rows).collect()] == [(1, 1, 1, True)]
 
 
+def test_pipeline_drops_near_copies_of_80_percent(spark):
+    # two edits leave 106 of 126 runs, 84 %
+    edited = [*BASE[:30], "other", *BASE[31:80], "other", *BASE[81:]]
+    docs = spark.createDataFrame([(1, " ".join(BASE)), (2, " ".join(edited))], "doc_id long, text string")
+    assert near_dedup.without_near_copies(docs, 85).count() == 2
+    assert [r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()] == [1]
+
+
+def test_bands_find_pairs_at_each_similarity():
+    assert near_dedup.banding(85) == (30, 7)
+    for percent in (60, 80, 85, 95, 100):
+        bands, rows = near_dedup.banding(percent)
+        assert (1 - (percent / 100) ** rows) ** bands <= 1.01e-5
+
+
 def test_links_connect_what_all_pairs_would():
     pick = np.random.default_rng(3)
     sets = [np.unique(pick.choice(60, 50, replace=False)).astype(np.uint64) for _ in range(60)]

@@ -14,6 +14,7 @@ link per document, never all its pairs.
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -28,10 +29,10 @@ from wayline.llm.components import components
 from wayline.llm.words import slices, split
 
 WORDS_PER_SHINGLE = 5
-#: Documents are linked when 100 * |A and B| >= MIN_PERCENT * |A or B|.
+#: Documents are linked when 100 * |A and B| >= percent * |A or B|, by default this one.
 MIN_PERCENT = 85
-#: At 85% similarity a pair shares no bucket once in about 100,000 times.
-BANDS, ROWS = 30, 7
+#: How often a pair that is just similar enough shares no bucket.
+MISSED = 1e-5
 #: Shingles that one comparison task holds; a larger cluster is cut into blocks.
 BLOCK_SHINGLES = 8_000_000
 #: Shingles hashed at a time, small enough for the processor's cache.
@@ -73,7 +74,18 @@ def shingle_sets(texts: pa.Array, size: int = WORDS_PER_SHINGLE) -> list[np.ndar
     return sets
 
 
-def signatures(sets: list[np.ndarray], length: int = BANDS * ROWS) -> np.ndarray:
+def banding(percent: int) -> tuple[int, int]:
+    """Bands, and coordinates in each, that find pairs of ``percent``
+    similarity but for ``MISSED`` of them.
+
+    Less similar pairs get shorter bands, which keeps their number low.
+    """
+    rows = max(percent // 5 - 10, 1)
+    agree = min(percent / 100, 0.999) ** rows
+    return math.ceil(math.log(MISSED) / math.log1p(-agree)), rows
+
+
+def signatures(sets: list[np.ndarray], length: int) -> np.ndarray:
     """Circulant MinHash of non-empty ``sets``, one row each.
 
     Coordinate ``k`` is the least value of the second permutation, shifted
@@ -100,9 +112,10 @@ def _buckets(signature: np.ndarray, bands: int, rows: int) -> np.ndarray:
     return key.view(np.int64)
 
 
-def sketches(docs: DataFrame) -> DataFrame:
+def sketches(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
     """``doc_id, n_shingles, set_id, buckets`` per document; equal sets have
     equal ``set_id``, and an empty set has none."""
+    bands, length = banding(percent)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches):
@@ -110,8 +123,8 @@ def sketches(docs: DataFrame) -> DataFrame:
             sizes = np.fromiter(map(len, sets), np.int64, len(sets))
             ids = np.fromiter((xxhash.xxh3_64_intdigest(s.tobytes()) for s in sets), np.uint64, len(sets)).view(np.int64)
             some = sizes > 0
-            found = _buckets(signatures([s for s in sets if len(s)]), BANDS, ROWS)
-            ends = np.concatenate([[0], np.cumsum(some * BANDS)]).astype(np.int32)
+            found = _buckets(signatures([s for s in sets if len(s)], bands * length), bands, length)
+            ends = np.concatenate([[0], np.cumsum(some * bands)]).astype(np.int32)
             yield pa.RecordBatch.from_pydict({
                 "doc_id": rows.column("doc_id"),
                 "n_shingles": sizes,
@@ -157,7 +170,7 @@ def links_within(sets: list[np.ndarray], buckets: np.ndarray, percent: int = MIN
     return links
 
 
-def _confirmed_links(docs: DataFrame, members: DataFrame) -> DataFrame:
+def _confirmed_links(docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """Links between the sets of each cluster. ``members``: ``doc_id, set_id,
     cluster, blocks, buckets`` of each representative."""
     own = docs.select(F.col("doc_id").alias("id"), "text")
@@ -182,21 +195,21 @@ def _confirmed_links(docs: DataFrame, members: DataFrame) -> DataFrame:
         ids = group.column("set_id").to_numpy()
         sets = [np.frombuffer(s, np.uint64) for s in group.column("shingles").to_pylist()]
         buckets = np.array(group.column("buckets").to_pylist(), np.int64)
-        links = np.array(links_within(sets, buckets), np.int64).reshape(-1, 2)
+        links = np.array(links_within(sets, buckets, percent), np.int64).reshape(-1, 2)
         return pa.table({"a": ids[links[:, 0]], "b": ids[links[:, 1]]})
 
     return groups.groupBy("cluster", "low", "high").applyInArrow(confirm, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``docs``.
 
-    A component holds the documents that links connect, and its smallest id
-    stays. A text without words is linked with nothing. Rows that repeat an
+    A component holds the documents that links of at least ``percent``
+    similarity connect, and its smallest id stays. A text without words is linked with nothing. Rows that repeat an
     id share its verdict. A row without an id is never chosen over one that
     has one; a component without any id has a null ``component_id`` and stays.
     """
-    sketched = written(sketches(docs), "sketches")
+    sketched = written(sketches(docs, percent), "sketches")
     sets = sketched.filter("set_id IS NOT NULL").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("buckets").alias("buckets"))
     sets = written(sets, "distinct-sets")
@@ -206,7 +219,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     joined = clusters.withColumnRenamed("node", "set_id").join(sets, "set_id")
     sizes = joined.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     members = joined.join(sizes, "component").select("doc_id", "set_id", F.col("component").alias("cluster"), "blocks", "buckets")
-    links = written(_confirmed_links(docs, members), "near-links")
+    links = written(_confirmed_links(docs, members, percent), "near-links")
     linked = components(links).withColumnRenamed("node", "set_id")
     named = sets.select("set_id", "doc_id").join(linked, "set_id")
     named = written(named.join(named.groupBy("component").agg(F.min("doc_id").alias("least")), "component").select("set_id", "least"), "components")
@@ -216,13 +229,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     return rows.select("doc_id", "n_shingles", component.alias("component_id"), same(F.col("doc_id"), component).alias("kept"))
 
 
-def without_near_copies(docs: DataFrame) -> DataFrame:
+def without_near_copies(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
     """``docs`` with one document of each component, columns unchanged."""
-    keep = near_duplicates(docs).filter("kept").select(F.col("doc_id").alias("id")).distinct()
+    keep = near_duplicates(docs, percent).filter("kept").select(F.col("doc_id").alias("id")).distinct()
     rows = docs.select(F.struct("*").alias("doc"))
     return rows.join(keep, same(F.col("doc.doc_id"), F.col("id")), "left_semi").select("doc.*")
 
 
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: the size of its set, its component, and whether it stays."""
-    return near_duplicates(documents(spark, folder))
+    return near_duplicates(documents(spark, folder), 85)
