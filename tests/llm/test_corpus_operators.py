@@ -206,6 +206,17 @@ def test_repeated_passage_with_an_edit(spark):
     assert [tuple(r) for r in found] == [(2, 30, 110, 1, 100, 180, 79)]
 
 
+def shared(spark, *texts: list[str]) -> list[tuple]:
+    """Passages of texts with ids from 1."""
+    rows = [(i, " ".join(text)) for i, text in enumerate(texts, 1)]
+    return sorted(tuple(r) for r in fuzzy_passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+
+
+def test_two_passages_with_other_words_between(spark):
+    found = shared(spark, BASE[:60] + words(50, 20) + BASE[60:], BASE[:60] + words(50, 21) + BASE[60:])
+    assert found == [(2, 0, 60, 1, 0, 60, 60), (2, 110, 170, 1, 110, 170, 60)]
+
+
 def test_model_scores(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
     found = {r.doc_id: r for r in language_model.scored(docs).collect()}
