@@ -217,6 +217,11 @@ def test_two_passages_with_other_words_between(spark):
     assert found == [(2, 0, 60, 1, 0, 60, 60), (2, 110, 170, 1, 110, 170, 60)]
 
 
+def test_passage_that_only_the_later_document_has_twice(spark):
+    found = shared(spark, words(9, 22) + BASE[:60], BASE[:60] + words(200, 23) + BASE[:60])
+    assert found == [(2, 0, 60, 1, 9, 69, 60), (2, 260, 320, 1, 9, 69, 60)]
+
+
 def test_model_scores(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
     found = {r.doc_id: r for r in language_model.scored(docs).collect()}
