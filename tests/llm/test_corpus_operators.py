@@ -222,6 +222,11 @@ def test_passage_that_only_the_later_document_has_twice(spark):
     assert found == [(2, 0, 60, 1, 9, 69, 60), (2, 260, 320, 1, 9, 69, 60)]
 
 
+def test_passage_whose_parts_stand_in_earlier_documents(spark):
+    found = shared(spark, BASE[:30] + words(60, 24), words(60, 25) + BASE[30:60], words(9, 26) + BASE[:60], BASE[:60] + words(9, 27))
+    assert found == [(4, 0, 60, 3, 9, 69, 60)]
+
+
 def test_model_scores(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
     found = {r.doc_id: r for r in language_model.scored(docs).collect()}
