@@ -191,7 +191,7 @@ class Stream:
     def hashes(self, at: np.ndarray) -> np.ndarray:
         """A hash of the ``RUN_TOKENS`` tokens from each place on, alike in all arrays."""
         own = np.fromiter(map(xxhash.xxh3_64_intdigest, self.words), np.uint64, len(self.words))
-        tokens = np.r_[np.where(self.codes < 0, np.uint64(1), own[self.codes]), np.ones(RUN_TOKENS, np.uint64)]
+        tokens = np.r_[np.where(self.codes < 0, np.uint64(1), own[np.maximum(self.codes, 0)]), np.ones(RUN_TOKENS, np.uint64)]
         found = np.zeros(len(at), np.uint64)
         for k in range(RUN_TOKENS):
             found = (found ^ tokens[at + k]) * np.uint64(0x9E3779B97F4A7C15)
