@@ -288,13 +288,13 @@ def main_text(pages: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     shard = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("shards", F.lit(1))).alias("shard")
     dealt = dealt.select("page_id", "url", "html", "host", shard, F.col("shards").isNotNull().alias("large"))
 
-    split = written(parsed(dealt.filter("large").drop("large")), "large-host-pages")
-    streams = split.select("host", "shard", "text_id", "others").groupBy("host", "shard")
-    runs = streams.applyInArrow(_runs_by_shard, "host string, shard long, run long, least long, most long")
+    # large hosts are parsed again below, which costs less than storing their texts
+    split = parsed(dealt.filter("large").select("html", "host", "shard")).drop("text")
+    runs = split.groupBy("host", "shard").applyInArrow(_runs_by_shard, "host string, shard long, run long, least long, most long")
     shared = runs.groupBy("host", "run").agg(F.collect_set("shard").alias("shards"), F.min("least").alias("least"), F.max("most").alias("most"))
     elsewhere = shared.filter("least != most AND size(shards) > 1").select("host", F.explode("shards").alias("shard"), "run")
 
-    groups = parsed(dealt.filter("NOT large").drop("large")).union(split).groupBy("host", "shard")
+    groups = parsed(dealt.drop("large")).groupBy("host", "shard")
     return groups.cogroup(elsewhere.groupBy("host", "shard")).applyInArrow(
         _without_runs, "page_id long, url string, text string, template_words long, own_words_left_out long")
 
