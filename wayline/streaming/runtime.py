@@ -93,14 +93,20 @@ def drain(writer: DataStreamWriter, checkpoint: str, trigger_seconds: float | No
 
 
 def run_with_restarts(start: Callable[[], StreamingQuery], attempts: int, delay_seconds: float) -> StreamingQuery:
-    """Run ``start`` (which drains or starts a query from its checkpoint) and
-    start it again after a failure, up to ``attempts`` times, ``delay_seconds``
-    apart. Progress is never lost: each start resumes from the checkpoint."""
+    """Run the query that ``start`` starts from its checkpoint, and start it
+    again ``delay_seconds`` after a failure, up to ``attempts`` times.
+
+    Returns the query once it has used up its input or was stopped; a query
+    that runs continuously keeps this call waiting. Progress is never lost:
+    each start resumes from the checkpoint.
+    """
     for attempt in range(1, attempts + 1):
         try:
-            return start()
+            query = start()
+            query.awaitTermination()
+            return query
         except StreamingQueryException:
             if attempt == attempts:
                 raise
             time.sleep(delay_seconds)
-    raise RuntimeError("attempts must be at least 1")
+    raise ValueError("attempts must be at least 1")
