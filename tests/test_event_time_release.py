@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from wayline.streaming import taxi_streams as T
 from wayline.streaming.paired import still_open
 from wayline.streaming.runtime import drain, file_stream, run_with_restarts
+from wayline.streaming.windows import complete_answers
 
 DAY = datetime.datetime(2024, 3, 4, tzinfo=datetime.timezone.utc)
 EPOCH = datetime.datetime(1970, 1, 1, tzinfo=datetime.timezone.utc)
@@ -75,10 +76,29 @@ def test_unmatched_rides_and_fares_leave_the_state(spark, tmp_path):
     assert found == {(1, "matched"), (2, "matched"), (3, "unmatched_ride"), (3, "unmatched_fare"), (4, "unmatched_fare"), (9, "unmatched_ride")}
 
 
+def test_hours_are_emitted_when_complete_and_corrected(spark, tmp_path):
+    log, out = Log(spark, tmp_path), str(tmp_path / "out")
+
+    def emitted(*fares):
+        rows = [(i, driver, at(start), tip, at("20:00")) for i, driver, start, tip in fares]
+        spark.createDataFrame(rows, "ride_id long, driver_id long, start_time timestamp, tip float, arrival_ts timestamp").coalesce(1).write.mode("append").parquet(f"{log.folder}/ride_fares.parquet")
+        T.run_hourly_max_tips(spark, log.folder, out)
+        return {(r.window_end.hour, r.driver_id, r.tips) for r in complete_answers(spark, out).collect()}
+
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    hour = (at("11:00").astimezone().replace(tzinfo=None)).hour
+    assert emitted((1, 7, "10:10", 2.0), (2, 8, "10:20", 1.0), (3, 7, "11:00.5", 1.0)) == set()
+    assert emitted((4, 8, "11:01", 5.0), (1, 7, "10:10", 2.0)) == {(hour, 7, 2.0)}
+    # a late fare changes the winner of a complete hour
+    assert emitted((5, 8, "10:59", 1.5)) == {(hour, 8, 2.5)}
+
+
 def test_empty_tables(spark, tmp_path):
     log = Log(spark, tmp_path)
     assert T.long_ride_alerts_job(spark, log.folder).count() == 0
     assert T.expiring_ride_fare_join_job(spark, log.folder).count() == 0
+    assert T.popular_places_job(spark, log.folder).count() == 0
+    assert T.ride_cleansing_job(spark, log.folder).count() == 0
 
 
 @pytest.mark.parametrize("failures, attempts", [(2, 5), (3, 2)])

@@ -19,6 +19,16 @@ FARE_COLUMNS = [
     "ride_id", "taxi_id", "driver_id", "start_time", "payment_type", "tip", "tolls", "total_fare",
 ]
 
+#: The fixed schemas of ride events and fares as they arrive.
+RIDE_SCHEMA = (
+    "ride_id BIGINT, is_start BOOLEAN, start_time TIMESTAMP, end_time TIMESTAMP, start_lon FLOAT, start_lat FLOAT, "
+    "end_lon FLOAT, end_lat FLOAT, passenger_cnt SMALLINT, taxi_id BIGINT, driver_id BIGINT, arrival_ts TIMESTAMP"
+)
+FARE_SCHEMA = (
+    "ride_id BIGINT, taxi_id BIGINT, driver_id BIGINT, start_time TIMESTAMP, payment_type STRING, "
+    "tip FLOAT, tolls FLOAT, total_fare FLOAT, arrival_ts TIMESTAMP"
+)
+
 
 def event_time() -> Column:
     return F.when(F.col("is_start"), F.col("start_time")).otherwise(F.col("end_time"))

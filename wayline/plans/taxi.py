@@ -126,12 +126,21 @@ def exact_tip_sum(col: str = "tip") -> Column:
     third of all rows overflows, and the sum is rounded once when cast to
     DOUBLE.
     """
+    return amount_of_units(sum_of_units(col))
+
+
+def sum_of_units(col: str = "tip") -> Column:
+    """The exact sum of FLOAT amounts in units of 2^-40 dollars, as a decimal
+    that further sums may add up."""
     amount = F.col(col).cast("double")
     whole = F.floor(amount)
     part = ((amount - whole) * F.lit(_TIP_SCALE)).cast("bigint")
     dollars, rest = (F.sum(x.cast("decimal(19,0)")) for x in (whole, part))
-    total = dollars * F.lit(int(_TIP_SCALE)).cast("decimal(13,0)") + rest
-    return total.cast("double") / F.lit(_TIP_SCALE)
+    return dollars * F.lit(int(_TIP_SCALE)).cast("decimal(13,0)") + rest
+
+
+def amount_of_units(units: Column) -> Column:
+    return units.cast("double") / F.lit(_TIP_SCALE)
 
 
 def hourly_tips(fares: DataFrame, size: str = TIPS_WINDOW) -> DataFrame:
@@ -179,28 +188,37 @@ def payment_day_summary(fares: DataFrame) -> DataFrame:
 
 def hourly_max_tips(fares: DataFrame, size: str = TIPS_WINDOW) -> DataFrame:
     """The best-tipped driver of every hour; ties go to the smaller id."""
-    best = hourly_tips(fares, size).groupBy("window_end").agg(
+    return best_tipped(hourly_tips(fares, size))
+
+
+def best_tipped(hourly: DataFrame) -> DataFrame:
+    """The driver with the largest ``tips`` of each ``window_end``."""
+    best = hourly.groupBy("window_end").agg(
         F.max(F.struct("tips", (-F.col("driver_id")).alias("neg_driver"))).alias("b")
     )
     return best.select("window_end", (-F.col("b.neg_driver")).alias("driver_id"), F.col("b.tips").alias("tips"))
 
 
-def place_counts(rides: DataFrame, window: str = PLACES_WINDOW, slide: str = PLACES_SLIDE) -> DataFrame:
-    """Events per grid cell, kind and sliding window, after city-box cleansing."""
+def place_counts(rides: DataFrame, window: str = PLACES_WINDOW, slide: str = PLACES_SLIDE, latest: bool = False) -> DataFrame:
+    """Events per grid cell, kind and sliding window, after city-box cleansing.
+    ``latest`` adds the latest event time of each."""
     clean = ride_cleansing(rides).select(
         "is_start", event_time().alias("event_time"),
         geo.grid_cell(event_lon(), event_lat()).alias("cell"),
     )
     return clean.groupBy(F.window("event_time", window, slide).alias("w"), "cell", "is_start").agg(
-        F.count("*").alias("n")
+        F.count("*").alias("n"), *([F.max("event_time").alias("latest")] if latest else [])
     )
 
 
 def popular_places(rides: DataFrame, threshold: int = PLACES_THRESHOLD) -> DataFrame:
-    counts = place_counts(rides).where(F.col("n") >= threshold)
-    return counts.select(
-        geo.cell_center_lon("cell").alias("lon"), geo.cell_center_lat("cell").alias("lat"),
-        F.col("w.end").alias("window_end"), "is_start", "n",
+    return popular(place_counts(rides).select(F.col("w.end").alias("window_end"), "cell", "is_start", "n"), threshold)
+
+
+def popular(counts: DataFrame, threshold: int = PLACES_THRESHOLD) -> DataFrame:
+    """Centres of the cells with at least ``threshold`` events in a window."""
+    return counts.where(F.col("n") >= threshold).select(
+        geo.cell_center_lon("cell").alias("lon"), geo.cell_center_lat("cell").alias("lat"), "window_end", "is_start", "n",
     )
 
 
@@ -315,15 +333,15 @@ def trip_facts(rides: DataFrame, fares: DataFrame) -> DataFrame:
     ends = rides.where(~F.col("is_start"))
     starts = rides.where(F.col("is_start")).select("ride_id", F.lit(True).alias("has_start"))
     money = fares.select("ride_id", "tip", "total_fare")
-    return (
-        ends.join(starts, "ride_id", "left")
-        .join(money, "ride_id", "left")
-        .select(
-            "ride_id", "taxi_id", "driver_id", "passenger_cnt", "start_time", "end_time",
-            duration_s().alias("duration_s"),
-            geo.legacy_km("start_lon", "start_lat", "end_lon", "end_lat").alias("km"),
-            F.coalesce("has_start", F.lit(False)).alias("has_start"), "tip", "total_fare",
-        )
+    return trip_row(ends.join(starts, "ride_id", "left").join(money, "ride_id", "left"))
+
+
+def trip_row(trips: DataFrame) -> DataFrame:
+    return trips.select(
+        "ride_id", "taxi_id", "driver_id", "passenger_cnt", "start_time", "end_time",
+        duration_s().alias("duration_s"),
+        geo.legacy_km("start_lon", "start_lat", "end_lon", "end_lat").alias("km"),
+        F.coalesce("has_start", F.lit(False)).alias("has_start"), "tip", "total_fare",
     )
 
 

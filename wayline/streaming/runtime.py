@@ -53,7 +53,7 @@ def table_stream(
 def file_stream(
     spark: SparkSession,
     path: str,
-    schema: StructType,
+    schema: StructType | str,
     columns: list[str] | None = None,
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
