@@ -22,23 +22,34 @@ RULE_BROADCAST_ROWS = 10_000
 SEQ_BUCKET = 1_000_000
 
 
-def rule_pair_matches(items: DataFrame, rules: DataFrame, seq_bucket: int = SEQ_BUCKET) -> DataFrame:
-    r = bounded_broadcast(rules.select("rule_id", "first", "second"), RULE_BROADCAST_ROWS)
-    # Items that play a part in a rule: its first or its second shape.
-    tagged = items.join(r, (F.col("shape") == F.col("first")) | (F.col("shape") == F.col("second")))
-    is_second = F.col("shape") == F.col("second")
-    scanned = running_last(
-        tagged,
+def in_roles(items: DataFrame, rules: DataFrame) -> DataFrame:
+    """``rule_id, color, seq, is_first, is_second`` for each item and each rule
+    that it plays a part in, by an equi-join on the shape."""
+    first, second = (rules.select("rule_id", F.col(c).alias("shape"), F.lit(c).alias("role")) for c in ("first", "second"))
+    roles = first.union(second).where("shape IS NOT NULL").groupBy("rule_id", "shape").agg(F.collect_set("role").alias("roles"))
+    parts = items.select("color", "seq", "shape").join(bounded_broadcast(roles, RULE_BROADCAST_ROWS), "shape")
+    return parts.select("rule_id", "color", "seq", F.array_contains("roles", "first").alias("is_first"), F.array_contains("roles", "second").alias("is_second"))
+
+
+def next_second(parts: DataFrame, seq_bucket: int = SEQ_BUCKET) -> DataFrame:
+    """Add ``second_seq``, the next item of the rule's second shape."""
+    return running_last(
+        parts,
         ["color", "rule_id"],
         [F.col("seq").desc()],
         -F.floor(F.col("seq") / F.lit(seq_bucket)),
-        F.when(is_second, F.col("seq")),
+        F.when(F.col("is_second"), F.col("seq")),
         "second_seq",
         inclusive=False,
     )
-    return scanned.where((F.col("shape") == F.col("first")) & F.col("second_seq").isNotNull()).select(
-        "rule_id", "color", F.col("seq").alias("first_seq"), "second_seq"
-    )
+
+
+def matches(parts: DataFrame) -> DataFrame:
+    return parts.where("is_first AND second_seq IS NOT NULL").select("rule_id", "color", F.col("seq").alias("first_seq"), "second_seq")
+
+
+def rule_pair_matches(items: DataFrame, rules: DataFrame, seq_bucket: int = SEQ_BUCKET) -> DataFrame:
+    return matches(next_second(in_roles(items, rules), seq_bucket))
 
 
 def rule_pair_matches_job(spark: SparkSession, folder: str) -> DataFrame:

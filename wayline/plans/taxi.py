@@ -355,34 +355,41 @@ def travel_time_prediction(rides: DataFrame, bucket_seconds: int = 300) -> DataF
     Running sums over the group in event-time order replace per-event model
     state; the scan is bucketed by time so busy cells spread over tasks.
     """
-    clean = ride_cleansing(rides)
+    return predicted_minutes(travel_features(rides), bucket_seconds).select("ride_id", "minutes")
+
+
+def travel_features(rides: DataFrame) -> DataFrame:
+    """Per event inside the city box: its group, distance, and what an END
+    adds to the sums of the regression."""
     km = geo.legacy_km("start_lon", "start_lat", "end_lon", "end_lat")
     angle = geo.direction_angle("end_lon", "end_lat", "start_lon", "start_lat")
-    feats = clean.select(
+    feats = ride_cleansing(rides).select(
         "ride_id", "is_start", event_time().alias("t"),
         geo.grid_cell("end_lon", "end_lat").alias("cell"),
         geo.direction_sector(angle).alias("sector"),
         km.alias("km"),
         (micros_between() / F.lit(60_000_000.0)).alias("minutes"),
     )
-    is_end = ~F.col("is_start")
+    added = {"sxy": F.col("km") * F.col("minutes"), "sxx": F.col("km") * F.col("km"), "cnt": F.lit(1).cast("bigint")}
+    return feats.select("ride_id", "is_start", "t", "cell", "sector", "km", *[F.when(~F.col("is_start"), c).alias(n) for n, c in added.items()])
+
+
+def predicted_minutes(feats: DataFrame, bucket_seconds: int = 300) -> DataFrame:
+    """``cell, sector, ride_id, minutes`` for the STARTs among
+    ``travel_features``; rows of earlier sums may stand among the ENDs."""
     sums = running_sum(
-        feats,
+        feats.select("ride_id", "is_start", "t", "cell", "sector", "km", *[F.col(c).alias(f"own_{c}") for c in ("sxy", "sxx", "cnt")]),
         ["cell", "sector"],
         ["t", (~F.col("is_start")).cast("int"), "ride_id"],
         time_bucket("t", bucket_seconds),
-        {
-            "sxy": F.when(is_end, F.col("km") * F.col("minutes")),
-            "sxx": F.when(is_end, F.col("km") * F.col("km")),
-            "cnt": F.when(is_end, F.lit(1)).cast("bigint"),
-        },
+        {c: F.col(f"own_{c}") for c in ("sxy", "sxx", "cnt")},
         inclusive=True,
     )
     pred = F.when(
         (F.col("cnt") >= 2) & (F.col("sxx") != 0),
         (F.col("km") * F.col("sxy") / F.col("sxx")).cast("int"),
     ).otherwise(F.lit(-1))
-    return sums.where(F.col("is_start")).select("ride_id", pred.cast("int").alias("minutes"))
+    return sums.where(F.col("is_start")).select("cell", "sector", "ride_id", pred.cast("int").alias("minutes"))
 
 
 # --- jobs over a table folder ----------------------------------------------------------
