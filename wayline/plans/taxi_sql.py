@@ -35,6 +35,9 @@ GEO_FUNCTIONS = [
     "RETURN unix_millis(b) - unix_millis(a)",
 ]
 
+#: How far behind the latest event a stream's watermark stays.
+WATERMARK = "60 seconds"
+
 RIDE_VIEW_COLUMNS = [
     "ride_id", "taxi_id", "driver_id", "is_start", "start_lon", "start_lat", "end_lon", "end_lat", "passenger_cnt",
 ]
@@ -83,12 +86,11 @@ def fares_view(fares: DataFrame) -> DataFrame:
     return fares.select(*[c for c in fares.columns if c != "start_time"], F.col("start_time").alias("event_time"))
 
 
-def register_taxi_views(spark: SparkSession, rides: DataFrame, fares: DataFrame, watermark: str | None = None) -> DataFrame:
-    """Register ``rides`` and ``fares`` views; ``watermark`` (for streams)
-    sets how late an event may arrive on ``event_time``. Returns the rides view."""
-    r, f = rides_view(rides), fares_view(fares)
-    if watermark:
-        r, f = r.withWatermark("event_time", watermark), f.withWatermark("event_time", watermark)
+def register_taxi_views(spark: SparkSession, rides: DataFrame, fares: DataFrame, watermark: str = WATERMARK) -> DataFrame:
+    """Register ``rides`` and ``fares`` views. ``event_time`` is their
+    watermarked time column: on streams an event may come ``watermark`` late,
+    on tables every event counts. Returns the rides view."""
+    r, f = (view.withWatermark("event_time", watermark) for view in (rides_view(rides), fares_view(fares)))
     r.createOrReplaceTempView("rides")
     f.createOrReplaceTempView("fares")
     register_geo_functions(spark)
