@@ -80,7 +80,8 @@ def run_in_order(records: DataFrame, job: InOrder, out: str, trigger_seconds: fl
         answers, needed = job.step(rows, watermark)
         write(answers, "answers")
         write(needed, "state")
-        write(spark.createDataFrame(list(now.items()), "side int, at long").coalesce(1), "latest")
+        marks = F.array(*[F.struct(F.lit(side).alias("side"), F.lit(at).cast("long").alias("at")) for side, at in now.items()])
+        write(spark.range(1).select(F.inline(marks)) if now else logged.select("side", "at").limit(0), "latest")
 
     return drain(records.writeStream.foreachBatch(add).outputMode("update"), f"{out}/_checkpoint", trigger_seconds)
 
