@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import gzip
 import math
 import random
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from wayline.llm import exact_dedup, fuzzy_passages, importance_resampling, language_model, mixing, near_dedup, packing, quality_rules, token_lengths, warc
-from wayline.llm.tokens import tokenizer_path
+from wayline.llm.tokens import WordTokenizer, tokenizer_path
 from wayline.llm.words import split
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size string, digest string"
@@ -162,7 +164,6 @@ def test_packing_round_trip(docs):
     from tokenizers import Tokenizer
 
     encoder = Tokenizer.from_file(tokenizer_path())
-    encoder.encode_special_tokens = True
     pieces = packing.packed(docs.filter("doc_id != 8")).orderBy("doc_id", "start").collect()
     assert len({p.sequence_id for p in pieces}) == len(pieces)
     found: dict = {}
@@ -174,6 +175,16 @@ def test_packing_round_trip(docs):
     assert found == {i: [*encoder.encode(t, add_special_tokens=False).ids, 1] for i, t in texts.items()}
 
 
+def test_special_tokens_as_the_tokenizer_takes_them():
+    from tokenizers import Tokenizer
+
+    texts = ["a <|endoftext|> b", "A<|endoftext|>B x", "a <|ENDOFTEXT|> b", "x A b", "<|startoftext|><|endoftext|>", None]
+    ids, offsets = WordTokenizer(tokenizer_path()).encode(pa.array(texts))
+    encoder = Tokenizer.from_file(tokenizer_path())
+    for text, start, stop in zip(texts, offsets, offsets[1:]):
+        assert ids[start:stop].tolist() == encoder.encode(text or "", add_special_tokens=False).ids
+
+
 def test_token_lengths(docs):
     counts = Counter(p.doc_tokens - 1 for p in packing.packed(docs, with_ids=False).filter("start = 0").collect())
     limits = token_lengths.context_limits(token_lengths.lengths(docs))
@@ -265,6 +276,30 @@ def test_archive_audit(spark, tmp_path):
     assert {(399, "altered"), (2999, "missing right")} <= found and (398, "altered") not in found
 
 
+def test_a_flipped_bit_costs_only_what_follows_it(spark, tmp_path):
+    """Also when both replicas have it."""
+    pages = spark.range(1000).select(F.col("id").alias("page_id"), F.lit("u").alias("url"), F.sha2(F.col("id").cast("string"), 512).alias("html")).coalesce(1)
+    for name in ("good", "bad"):
+        warc.write_archive(pages, str(tmp_path / name))
+    file = next((tmp_path / "bad").glob("*.gz"))
+    data = bytearray(file.read_bytes())
+    data[len(data) // 2] ^= 16  # damage made up for the test
+    file.write_bytes(data)
+    next((tmp_path / "bad").glob(".*.gz.crc")).unlink()
+    good, bad = (warc.record_digests(spark, str(tmp_path / name)) for name in ("good", "bad"))
+    found = warc.audit(good, bad).collect()
+    assert {r.fault for r in found} >= {"unreadable"} and min(r.page_id for r in found if r.page_id is not None) > 450
+    assert [r.fault for r in warc.audit(bad, bad).collect()] == ["unreadable"]
+
+
+def test_reading_goes_on_at_the_next_member():
+    members = [gzip.compress(random.Random(n).randbytes(5000)) for n in range(3)]
+    broken = members[1][:2000] + b"\xff" * 50 + members[1][2050:]  # made up for the test
+    data, whole = warc._unzipped(members[0] + broken + members[2])
+    assert not whole and data.startswith(gzip.decompress(members[0])) and data.endswith(gzip.decompress(members[2]))
+    assert warc._unzipped(b"".join(members)) == (b"".join(map(gzip.decompress, members)), True)
+
+
 def test_replicas_name_files_alike(spark):
     path = "file:/a/part-1-c2/part-00003-0b1e12a4-c93d-4e81-c551-1e12358bc4ad-c001.txt.gz"
     assert spark.range(1).select(warc.file_number(F.lit(path))).first()[0] == "00003-001"

@@ -12,12 +12,15 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from wayline.llm.words import split
 
 #: Words whose ids a Python worker remembers.
 CACHE_WORDS = 500_000
 TOKENIZER_FILE = "word_bpe_49k.json"
+#: Before a word in the cache: it holds a special token's string, in that case.
+SPECIAL = "\0"
 
 
 def tokenizer_path(folder: str | None = None) -> str:
@@ -26,14 +29,17 @@ def tokenizer_path(folder: str | None = None) -> str:
 
 
 class WordTokenizer:
-    """Encodes whole texts; special tokens' strings are ordinary text."""
+    """Encodes whole texts as the tokenizer itself does by default: the string
+    of a special token is that token, but only in its own case."""
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer, self.special = Tokenizer.from_file(path), Tokenizer.from_file(path)
+        # a lower-case word may only look like a special token
         self.tokenizer.encode_special_tokens = True
+        self.specials = [token.content for token in self.special.get_added_tokens_decoder().values() if token.special]
         self.model = self.tokenizer.model
         self._forget()
 
@@ -47,12 +53,16 @@ class WordTokenizer:
         """Places of lower-case ``words`` in the cache, which new ones join."""
         if len(self.places) > CACHE_WORDS:
             self._forget()
-        new = [w for w in words if w not in self.places]
+        new = [w for w in dict.fromkeys(words) if w not in self.places]
         # a word of ASCII letters is one piece that no normalising step changes
         plain = [w for w in new if w.isascii() and w.isalpha()]
         others = [w for w in new if not (w.isascii() and w.isalpha())]
         found = [[t.id for t in self.model.tokenize(w)] for w in plain]
+        marked = [w for w in others if w.startswith(SPECIAL)]
+        others = [w for w in others if not w.startswith(SPECIAL)]
         found += [e.ids for e in self.tokenizer.encode_batch_fast(others, add_special_tokens=False)]
+        found += [self.special.encode(w[1:], add_special_tokens=False).ids for w in marked]
+        others += marked
         self.places.update(zip(plain + others, range(len(self.places), len(self.places) + len(new))))
         lengths = np.fromiter(map(len, found), np.int64, len(found))
         self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, lengths.sum())])
@@ -64,8 +74,14 @@ class WordTokenizer:
 
         ``end`` is an id put after each text. A null text is empty.
         """
-        words = split(texts, lower=True)
-        places = self._places(words.vocabulary)
+        if any(pc.any(pc.match_substring(texts, token)).as_py() for token in self.specials):
+            words = split(texts)
+            special = [any(token in w for token in self.specials) for w in words.vocabulary]
+            vocabulary = [SPECIAL + w if own else w.encode().lower().decode() for w, own in zip(words.vocabulary, special)]
+        else:
+            words = split(texts, lower=True)
+            vocabulary = words.vocabulary
+        places = self._places(vocabulary)
         ids = np.append(self.ids, np.uint32(end or 0))
         starts = np.append(self.ends[places], len(self.ids))
         lengths = np.append(self.ends[places + 1] - self.ends[places], int(end is not None))

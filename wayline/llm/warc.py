@@ -26,6 +26,12 @@ LEAF_BYTES = 1 << 20
 FAN_BITS = 4
 #: Records in one file, which a task reads at once.
 FILE_RECORDS = 2000
+#: Bytes of a file decompressed at a time, so that a fault costs no more.
+STEP_BYTES = 256
+#: How a gzip member begins.
+MEMBER = b"\x1f\x8b\x08"
+#: In place of the digest, where a file can't be read further.
+UNREADABLE = "unreadable"
 #: After each record.
 RECORD_END = "\r\n\r\n"
 
@@ -72,17 +78,24 @@ def split_records(data: bytes) -> Iterator[tuple[int, bytes, bytes]]:
         at = stop + 4
 
 
-def _unzipped(data: bytes) -> bytes:
-    """All that can be read of a gzip file of one or more members."""
-    out = []
-    while data:
+def _unzipped(data: bytes) -> tuple[bytes, bool]:
+    """All that can be read of a gzip file of one or more members, and whether
+    it is whole. What came before a fault is kept, and reading goes on at the
+    next member."""
+    out, whole, at = [], True, 0
+    while 0 <= at < len(data):
         stream = zlib.decompressobj(zlib.MAX_WBITS | 16)
+        start = at
         try:
-            out.append(stream.decompress(data))
+            while at < len(data) and not stream.eof:
+                out.append(stream.decompress(data[at : at + STEP_BYTES]))
+                at += STEP_BYTES
+            at = min(at, len(data)) - len(stream.unused_data)
+            whole &= stream.eof
         except zlib.error:
-            break
-        data = stream.unused_data
-    return b"".join(out)
+            whole = False
+            at = data.find(MEMBER, max(start + 1, at))
+    return b"".join(out), whole
 
 
 def file_number(path: Column) -> Column:
@@ -93,15 +106,19 @@ def file_number(path: Column) -> Column:
 
 def record_digests(spark: SparkSession, path: str) -> DataFrame:
     """``file, offset, page_id, digest`` of every record of an archive; the
-    digest covers head and body, and a damaged head has no ``page_id``."""
+    digest covers head and body, and a damaged head has no ``page_id``. A file
+    with a part that can't be decompressed has one more row, which says so."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(*(batch.column(c) for c in ("file", "content"))):
                 rows = []
-                for offset, head, body in split_records(_unzipped(content.as_py())):
+                data, whole = _unzipped(content.as_py())
+                for offset, head, body in split_records(data):
                     page = re.search(rb"<urn:page:(-?\d+)>", head)
                     rows.append((offset, int(page[1]) if page else None, hashlib.sha256(head + b"\r\n\r\n" + body).hexdigest()))
+                if not whole:
+                    rows.append((len(data), None, UNREADABLE))
                 offset, page, digest = zip(*rows) if rows else ((), (), ())
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([name.as_py()] * len(rows), pa.string()), pa.array(offset, pa.int64()), pa.array(page, pa.int64()), pa.array(digest, pa.string())],
@@ -144,11 +161,14 @@ def audit(left: DataFrame, right: DataFrame) -> DataFrame:
     """Records in which two replicas differ, from their ``record_digests``:
     ``page_id, file, offset, fault``.
 
-    The fault is "altered", or "missing" from the left or the right replica.
-    Equal replicas and two empty ones give no rows. Where bytes are lost or
+    The fault is "altered", "missing" from the left or the right replica, or
+    "unreadable" where a file can't be decompressed further, be it in one
+    replica or in both. Equal replicas and two empty ones give no rows. Where bytes are lost or
     added, all later records of that file have moved and are reported too.
     """
     one, two = written(left, "digests"), written(right, "digests")
+    broken = one.union(two).filter(F.col("digest") == UNREADABLE).select("page_id", "file", "offset", F.lit(UNREADABLE).alias("fault")).distinct()
+    one, two = (side.filter(F.col("digest") != UNREADABLE) for side in (one, two))
     trees = [tree(one), tree(two)]
     depth = max(map(len, trees))
     for levels in trees:  # the shorter tree's roots go up to the common height
@@ -164,4 +184,4 @@ def audit(left: DataFrame, right: DataFrame) -> DataFrame:
     one, two = (side.join(found, (side["file"] == F.col("in_file")) & (leaf == F.col("parent")), "left_semi") for side in (one, two))
     both = one.join(two.toDF("file", "offset", "other_page", "other"), ["file", "offset"], "full").filter(~same(F.col("digest"), F.col("other")))
     fault = F.when(F.col("digest").isNull(), "missing left").when(F.col("other").isNull(), "missing right").otherwise("altered")
-    return both.select(F.coalesce("page_id", "other_page").alias("page_id"), "file", "offset", fault.alias("fault"))
+    return both.select(F.coalesce("page_id", "other_page").alias("page_id"), "file", "offset", fault.alias("fault")).union(broken)
