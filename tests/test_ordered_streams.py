@@ -14,15 +14,17 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, duckdb_over
 from wayline.plans import sql
 from wayline.streaming import ordered_streams as O
-from wayline.streaming.in_order import ordered_answers
+from wayline.streaming.in_order import InOrder, ordered_answers
 
 JOBS = {
     "trades_asof_customer": (O.run_trades, O.TRADES_ASOF, ("trades", "customer_versions")),
     "trades_latest_customer": (partial(O.run_trades, job=O.TRADES_LATEST), O.TRADES_LATEST, ("trades", "customer_versions")),
     "car_events_sorted": (O.run_sorted_readings, O.CARS_SORTED, ("car_readings",)),
-    "late_events": (O.run_sorted_readings, None, ("car_readings",)),
+    "late_events": (O.run_sorted_readings, O.late_readings, ("car_readings",)),
     "driving_sessions": (O.run_driving_sessions, O.SESSIONS, ("car_readings",)),
     "travel_time_prediction": (O.run_travel_times, O.TRAVEL_TIMES, ("ride_events",)),
+    "nearest_taxi": (O.run_nearest_taxi, O.nearest_taxis, ("ride_events", "taxi_requests")),
+    "ongoing_rides": (O.run_ongoing_rides, O.ONGOING, ("ride_events", "taxi_requests")),
     "rule_pair_matches": (O.run_shape_pairs, O.SHAPE_PAIRS, ("shape_items",)),
 }
 #: Lateness is a matter of the order of arrival, and items come in order.
@@ -47,14 +49,14 @@ def test_stops_change_nothing(spark, sf_small, name, newest_first):
     parts = {}
     for table in tables:
         rows = spark.read.parquet(f"{sf_small}/{table}.parquet")
-        order = F.col("seq" if table == "shape_items" else "arrival_ts")
+        order = F.col({"shape_items": "seq", "taxi_requests": "issued_at"}.get(table, "arrival_ts"))
         parts[table] = rows.withColumn("part", F.ntile(3).over(Window.orderBy(order.desc() if newest_first else order)))
     spark.read.parquet(f"{sf_small}/shape_rules.parquet").write.parquet(f"{folder}/shape_rules.parquet")
     for part in (1, 2, 3):
         for table, rows in parts.items():
             rows.where(F.col("part") == part).drop("part").coalesce(1).write.mode("append").parquet(f"{folder}/{table}.parquet")
         run(spark, folder, out, batch_bytes=1)
-    found = O.late_readings(spark, out) if job is None else ordered_answers(spark, job, out)
+    found = ordered_answers(spark, job, out) if isinstance(job, InOrder) else job(spark, out)
     expected = duckdb_over(sf_small).execute(sql.load(name)).df()
     assert_same_rows(found.select(list(expected.columns)).toPandas(), expected)
 

@@ -43,9 +43,10 @@ def behind_watermark(rows: DataFrame, latest: int | None, allowance: int) -> Dat
 class InOrder:
     """A job over ordered records.
 
-    ``key`` names the columns whose rows belong together. The watermark stays
-    ``allowance`` behind the latest record of the slowest of ``sides``
-    sources. ``mark_late`` adds the column ``late``.
+    ``key`` names the columns whose rows belong together; rows without a key
+    belong to all keys. The watermark stays ``allowance`` behind the latest
+    record of the slowest of the first ``sides`` sources; others, such as a
+    stream of requests, don't hold it up. ``mark_late`` adds the column ``late``.
     """
 
     step: Step
@@ -60,6 +61,15 @@ def _latest(spark: SparkSession, out: str, number: int) -> dict[int, int]:
     return {r.side: r.at for r in spark.read.parquet(f"{out}/latest/batch={number}").collect()} if number >= 0 else {}
 
 
+def _slowest(latest: dict[int, int], job: InOrder) -> int | None:
+    return min(latest[side] for side in range(job.sides)) if latest.keys() >= set(range(job.sides)) else None
+
+
+def _watermark(latest: dict[int, int], job: InOrder) -> int:
+    slowest = _slowest(latest, job)
+    return -FOREVER if slowest is None else slowest - job.allowance
+
+
 def run_in_order(records: DataFrame, job: InOrder, out: str, trigger_seconds: float | None = None) -> StreamingQuery:
     """Answer the stream ``records`` under ``out``."""
     spark = records.sparkSession
@@ -69,11 +79,11 @@ def run_in_order(records: DataFrame, job: InOrder, out: str, trigger_seconds: fl
             rows.write.mode("overwrite").parquet(f"{out}/{part}/batch={number}")
 
         before = _latest(spark, out, number - 1)
-        slowest = min(before.values()) if len(before) == job.sides else None
+        slowest = _slowest(before, job)
         job.mark_late(batch, slowest, job.allowance).write.mode("overwrite").partitionBy("late").parquet(f"{out}/log/batch={number}")
         logged = _log(spark, out).filter(F.col("batch") == number)
         now = before | {r.side: max(r.at, before.get(r.side, r.at)) for r in logged.groupBy("side").agg(F.max("at").alias("at")).collect()}
-        watermark = min(now.values()) - job.allowance if len(now) == job.sides else -FOREVER
+        watermark = _watermark(now, job)
         rows = logged.filter("NOT late").drop("late", "batch")
         if number:
             rows = rows.unionByName(spark.read.parquet(f"{out}/state/batch={number - 1}"), allowMissingColumns=True)
@@ -103,14 +113,18 @@ def ordered_answers(spark: SparkSession, job: InOrder, out: str, complete: bool
     newest = spark.read.parquet(f"{out}/latest").agg(F.max("batch")).first()[0]
     found = answers.drop("batch")
     waiting = spark.read.parquet(f"{out}/state/batch={newest}")
-    if job.key:
-        late = late_rows(spark, out).select(job.key).distinct()
-        log = _log(spark, out).drop("late", "batch").join(late, job.key, "left_semi")
-        latest = _latest(spark, out, newest)
-        watermark = FOREVER if complete else min(latest.values()) - job.allowance if len(latest) == job.sides else -FOREVER
-        again = job.step(log, watermark)[0]
-        found = found.join(late, job.key, "left_anti").unionByName(again)
-        waiting = waiting.join(late, job.key, "left_anti")
+    late = late_rows(spark, out)
+    if job.key and not late.isEmpty():
+        watermark = FOREVER if complete else _watermark(_latest(spark, out, newest), job)
+        log = _log(spark, out).drop("late", "batch")
+        for_all = F.concat(*[F.col(c).cast("string") for c in job.key]).isNull()
+        keys = late.filter(~for_all).select(job.key).distinct()
+        again = job.step(log.join(keys, job.key, "left_semi").unionByName(log.filter(for_all)), watermark)[0]
+        found = found.join(keys, job.key, "left_anti").unionByName(again)
+        waiting = waiting.join(keys, job.key, "left_anti")
+        if not late.filter(for_all).isEmpty():
+            others = log.filter(~for_all).join(keys, job.key, "left_anti")
+            found = found.unionByName(job.step(others.unionByName(late.filter(for_all)), watermark)[0])
     if complete:
         found = found.unionByName(job.step(waiting, FOREVER)[0])
     return found.select(answers.drop("batch").columns)

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wayline.functions.rides import RIDE_COLUMNS
+from wayline.functions.rides import RIDE_COLUMNS, event_time
 from wayline.operators.lateness import with_arrival_watermark
 from wayline.operators.scan import KEYED_BUCKET_SECONDS, row_sequence
-from wayline.plans import shapes, taxi, telemetry, trades
+from wayline.plans import requests, shapes, taxi, telemetry, trades
 from wayline.session import scratch_path
+from wayline.sources.requests import parse_requests
 from wayline.sources.tables import read_table
 from wayline.streaming.in_order import InOrder, late_rows, ordered_answers, run_in_order
 from wayline.streaming.runtime import BATCH_BYTES, table_stream, use_rocksdb_state
@@ -204,3 +205,68 @@ def rule_pair_matches_job(spark: SparkSession, folder: str) -> DataFrame:
     out = scratch_path(spark, "shape-pairs")
     run_shape_pairs(spark, folder, out)
     return ordered_answers(spark, SHAPE_PAIRS, out)
+
+
+# --- requests on a control stream -----------------------------------------------------------------
+
+def rides_and_requests(spark: SparkSession, folder: str, kind: str, batch_bytes: int) -> DataFrame:
+    """Ride events (side 0) and requests of one kind (side 1) as one stream."""
+    rides = new_records(spark, folder, "ride_events", RIDE_COLUMNS + ["arrival_ts"], batch_bytes).filter("is_new")
+    asked = table_stream(spark, folder, "taxi_requests", ["query_id", "issued_at", "kind", "body"], batch_bytes).filter(F.col("kind") == kind)
+    events = rides.select(F.lit(0).alias("side"), F.unix_micros(event_time()).alias("at"), *RIDE_COLUMNS)
+    return events.unionByName(asked.select(F.lit(1).alias("side"), F.unix_micros("issued_at").alias("at"), "*"), allowMissingColumns=True)
+
+
+def _requests(rows: DataFrame) -> DataFrame:
+    return parse_requests(rows.sparkSession, rows.filter("side = 1").select("query_id", "issued_at", "kind", "body"))
+
+
+def nearest_so_far(rows: DataFrame, watermark: int) -> tuple[DataFrame, DataFrame]:
+    """The closest of the drop-offs at hand for each request. Still needed are
+    the requests, which later drop-offs may improve."""
+    ends = requests.drop_offs(rows.filter("side = 0"))
+    return requests.closest(requests.distances(ends, requests.location_requests(_requests(rows)))), rows.filter("side = 1")
+
+
+#: A drop-off counts whenever it comes, so none is late for a known request.
+NEAREST = InOrder(nearest_so_far, ["query_id"], mark_late=lambda rows, latest, allowance: rows.withColumn("late", (F.col("side") == 1) & F.lit(latest is not None)))
+
+
+def run_nearest_taxi(spark: SparkSession, folder: str, out: str, batch_bytes: int = BATCH_BYTES) -> StreamingQuery:
+    """Update each request's closest taxi as rides end."""
+    return run_in_order(rides_and_requests(spark, folder, "nearest", batch_bytes), NEAREST, out)
+
+
+def nearest_taxis(spark: SparkSession, out: str) -> DataFrame:
+    """The least of the distances that the micro-batches have found."""
+    return requests.closest(ordered_answers(spark, NEAREST, out, complete=False)).drop("ride_id")
+
+
+def nearest_taxi_job(spark: SparkSession, folder: str) -> DataFrame:
+    out = scratch_path(spark, "nearest-taxi")
+    run_nearest_taxi(spark, folder, out)
+    return nearest_taxis(spark, out)
+
+
+def answer_ongoing(rows: DataFrame, watermark: int) -> tuple[DataFrame, DataFrame]:
+    """Taxis on the road at each request up to the watermark. Still needed:
+    each taxi's latest event, and whatever is later."""
+    due = F.col("at") <= watermark
+    events = rows.filter("side = 0")
+    answers = requests.ongoing_rides(events.filter(due).select(RIDE_COLUMNS), _requests(rows.filter(due)))
+    latest = events.filter(due).groupBy("taxi_id").agg(F.max_by(F.struct(*rows.columns), taxi.latest_event_order()).alias("r")).select("r.*")
+    return answers, rows.filter(~due).unionByName(latest)
+
+
+ONGOING = InOrder(answer_ongoing, ["taxi_id"], RIDE_ALLOWANCE)
+
+
+def run_ongoing_rides(spark: SparkSession, folder: str, out: str, batch_bytes: int = BATCH_BYTES) -> StreamingQuery:
+    """Answer requests from the latest event of each taxi."""
+    return run_in_order(rides_and_requests(spark, folder, "ongoing", batch_bytes), ONGOING, out)
+
+
+def ongoing_rides_job(spark: SparkSession, folder: str) -> DataFrame:
+    out = scratch_path(spark, "ongoing-rides")
+    run_ongoing_rides(spark, folder, out)
+    return ordered_answers(spark, ONGOING, out)
