@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from wayline.streaming import taxi_streams as T
+from wayline.streaming.kept import current, keep, last_compaction, least_per
 from wayline.streaming.paired import still_open
 from wayline.streaming.runtime import drain, file_stream, run_with_restarts
 from wayline.streaming.windows import complete_answers
@@ -93,6 +94,25 @@ def test_hours_are_emitted_when_complete_and_corrected(spark, tmp_path):
     assert emitted((5, 8, "10:59", 1.5)) == {(hour, 8, 2.5)}
 
 
+def test_compacted_table_is_read_instead_of_its_batches(spark, tmp_path):
+    source, out = str(tmp_path / "in"), str(tmp_path / "out")
+    merge = least_per("id")
+
+    def deliver(first: int) -> None:
+        rows = spark.range(first, first + 5).selectExpr("id % 8 AS id", "id AS value")
+        rows.coalesce(1).write.mode("append").parquet(source)
+        keep(file_stream(spark, source, rows.schema), merge, out, compact_every=2)
+
+    expected = {}
+    for first in range(0, 25, 5):
+        deliver(first)
+        expected |= {i % 8: min(i, expected.get(i % 8, i)) for i in range(first, first + 5)}
+        assert {r.id: r.value for r in current(spark, merge, out).collect()} == expected
+    assert last_compaction(spark, out) == 3
+    assert spark.read.parquet(f"{out}/merged/upto=3").count() == 8
+    assert current(spark, lambda rows: rows, out).count() == 8 + 5  # unmerged: one row per key, and one batch
+
+
 def test_empty_tables(spark, tmp_path):
     log = Log(spark, tmp_path)
     assert T.long_ride_alerts_job(spark, log.folder).count() == 0
