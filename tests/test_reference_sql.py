@@ -11,7 +11,7 @@ import os
 import pytest
 
 from tests.compare import assert_same_rows, duckdb_over
-from wayline.plans import bikes, requests, shapes, sql, tags, taxi, taxi_sql, telemetry, trades
+from wayline.plans import bikes, fleet, requests, shapes, sql, tags, taxi, taxi_sql, telemetry, trades
 
 JOBS = {
     "station_start_trips": bikes.station_start_trips_job,
@@ -72,6 +72,12 @@ JOBS = {
     "trades_asof_customer": trades.trades_asof_customer_job,
     "trades_latest_customer": trades.trades_latest_customer_job,
     "rule_pair_matches": shapes.rule_pair_matches_job,
+    "ride_reconciliation": fleet.ride_reconciliation_job,
+    "rides_in_progress": fleet.rides_in_progress_job,
+    "bike_relocations": bikes.bike_relocations_job,
+    "language_pairs": tags.language_pairs_job,
+    "fleet_fuel_report": telemetry.fleet_fuel_report_job,
+    "trade_limit_breaches": trades.trade_limit_breaches_job,
 }
 
 

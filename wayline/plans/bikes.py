@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wayline.functions.geo import degree_distance, haversine_km
 from wayline.operators.broadcast import bounded_broadcast
-from wayline.operators.scan import row_sequence, time_bucket
+from wayline.operators.scan import row_sequence, running_last, time_bucket
 from wayline.sources.bikes import parse_trip_date
 from wayline.sources.tables import distinct_records, read_records, read_table
 
@@ -188,6 +188,24 @@ def station_daily_flow(trips: DataFrame, stations: DataFrame) -> DataFrame:
         (F.col("arrivals") - F.col("departures")).alias("net_inflow"),
     )
 
+
+def bike_relocations(trips: DataFrame, bucket_seconds: int = 86_400) -> DataFrame:
+    """How often bikes were carried from one terminal to another without a ride.
+
+    A bike was carried when a trip starts elsewhere than the bike's trip
+    before it ended. Trips without a readable start date are left out. A bike
+    makes few trips a day, so scans are bucketed by day.
+    """
+    timed = trips.withColumn("start_time", parse_trip_date("start_date")).where(F.col("start_time").isNotNull())
+    moved = running_last(
+        timed, ["bike_id"], ["start_time", "trip_id"], time_bucket("start_time", bucket_seconds),
+        F.col("end_terminal"), "from_terminal", inclusive=False,
+    ).where(F.col("from_terminal") != F.col("start_terminal"))
+    # one row per bike and way first, so that a busy way is no single task
+    per_bike = moved.groupBy("from_terminal", F.col("start_terminal").alias("to_terminal"), "bike_id").agg(F.count("*").alias("n"))
+    return per_bike.groupBy("from_terminal", "to_terminal").agg(F.sum("n").alias("moves"), F.count("*").alias("bikes"))
+
+
 # --- jobs over a table folder ------------------------------------------------------
 
 def station_start_trips_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -238,6 +256,11 @@ def station_daily_flow_job(spark: SparkSession, folder: str) -> DataFrame:
     trips = load_trips(spark, folder, ["trip_id", "start_terminal", "end_terminal", "start_date", "end_date"])
     return station_daily_flow(trips, read_records(spark, folder, "bike_stations", ["station_id", "name"]))
 
+
+def bike_relocations_job(spark: SparkSession, folder: str) -> DataFrame:
+    return bike_relocations(load_trips(spark, folder, ["trip_id", "bike_id", "start_date", "start_terminal", "end_terminal"]))
+
+
 def bike_share_report_job(spark: SparkSession, folder: str) -> DataFrame:
     """The whole fleet report in one plan, one row per answer.
 

@@ -118,6 +118,26 @@ def language_exact_tags(posts: DataFrame, languages: DataFrame) -> DataFrame:
     )
 
 
+def language_pairs(posts: DataFrame, languages: DataFrame) -> DataFrame:
+    """Posts that two languages share, and their part of the posts with either.
+
+    Each post gives its languages and their pairs in one pass; a post has few
+    tags, so it has few pairs. Counts are summed before the shuffle, and what
+    is joined afterwards has a row per language.
+    """
+    names = bounded_broadcast(
+        languages.select(F.trim(F.lower("name"), F.lit(" ")).alias("language")).distinct(), LANGUAGE_BROADCAST_ROWS)
+    tagged = post_tags(posts_in_period(posts)).select("id", F.lower("tag").alias("language")).join(names, "language", "left_semi")
+    used = tagged.groupBy("id").agg(F.array_sort(F.collect_set("language")).alias("languages"))
+    # a language paired with itself counts its posts
+    pairs = used.select(F.explode("languages").alias("language_a"), "languages").select("language_a", F.explode("languages").alias("language_b"))
+    counts = pairs.where("language_a <= language_b").groupBy("language_a", "language_b").agg(F.count("*").alias("both"))
+    own = counts.where("language_a = language_b")
+    a, b = own.select("language_a", F.col("both").alias("posts_a")), own.select("language_b", F.col("both").alias("posts_b"))
+    shared = counts.where("language_a < language_b").join(a, "language_a").join(b, "language_b")
+    return shared.select("language_a", "language_b", "both", (F.col("both") / (F.col("posts_a") + F.col("posts_b") - F.col("both"))).alias("overlap"))
+
+
 # --- jobs over a table folder ---------------------------------------------------------
 
 _POST_COLS = ["id", "creation_date", "tags"]
@@ -171,3 +191,7 @@ def language_popularity_report(
     posts = read_posts_xml(spark, posts_xml, ["id", "creation_date", "tags"])
     popularity(posts, ingest_languages(spark, languages_csv)).write.parquet(report)
     return spark.read.parquet(report).orderBy(F.col("count_posts").desc(), F.col("language"))
+
+
+def language_pairs_job(spark: SparkSession, folder: str) -> DataFrame:
+    return language_pairs(load_posts(spark, folder, _POST_COLS), load_languages(spark, folder))

@@ -167,3 +167,24 @@ def driving_segments_job(spark, folder):
 
 def driving_segments_pattern_job(spark, folder):
     return driving_segments(load_readings(spark, folder, _SUMMARY_COLS), need_stop_before=True)
+
+
+def fleet_fuel_report(readings: DataFrame, hold_seconds: int = 15, bucket_seconds: int = KEYED_BUCKET_SECONDS) -> DataFrame:
+    """Distance, fuel and mean consumption per car and UTC day.
+
+    A reading's speed and consumption hold until the car's next reading, if
+    that comes within ``hold_seconds``, and else for no time. A missing speed
+    counts as 0. The next reading is found by a scan in reverse.
+    """
+    followed = running_last(
+        readings, ["car_id"], [F.desc("ts"), F.desc("id")], -time_bucket("ts", bucket_seconds), F.col("ts"), "next_ts", inclusive=False)
+    held = (F.unix_micros("next_ts") - F.unix_micros("ts")) / 1e6
+    km = F.when(held <= hold_seconds, F.coalesce(F.col("speed").cast("double"), F.lit(0.0)) * held / 3600).otherwise(0.0)
+    driven = followed.select("car_id", F.to_date("ts").alias("day"), km.alias("km"), F.col("consumption").cast("double").alias("rate"))
+    totals = driven.groupBy("car_id", "day").agg(
+        F.count("*").alias("readings"), F.sum("km").alias("km"), F.sum(F.col("km") * F.col("rate") / 100).alias("litres"))
+    return totals.withColumn("l_per_100km", F.when(F.col("km") != 0, 100 * F.col("litres") / F.col("km")))
+
+
+def fleet_fuel_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    return fleet_fuel_report(load_readings(spark, folder, ["id", "car_id", "ts", "speed", "consumption"]))
