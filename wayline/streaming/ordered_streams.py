@@ -225,7 +225,7 @@ def nearest_so_far(rows: DataFrame, watermark: int) -> tuple[DataFrame, DataFram
     """The closest of the drop-offs at hand for each request. Still needed are
     the requests, which later drop-offs may improve."""
     ends = requests.drop_offs(rows.filter("side = 0"))
-    return requests.closest(requests.distances(ends, requests.location_requests(_requests(rows)))), rows.filter("side = 1")
+    return requests.closest(requests.near_distances(ends, requests.location_requests(_requests(rows)))), rows.filter("side = 1")
 
 
 #: A drop-off counts whenever it comes, so none is late for a known request.
