@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from wayline.streaming import taxi_streams as T
 from wayline.streaming.kept import current, keep, last_compaction, least_per
-from wayline.streaming.paired import still_open
+from wayline.streaming.paired import still_open, unpacked
 from wayline.streaming.runtime import drain, file_stream, run_with_restarts
 from wayline.streaming.windows import complete_answers
 
@@ -150,3 +150,13 @@ def test_continuous_run_starts_again_after_a_failure(spark, tmp_path, failures,
     started[-1].stop()
     runner.join(60)
     assert not runner.is_alive() and len(started) == failures + 1 and sorted(seen) == list(range(5))
+
+
+def test_a_bucket_holds_few_of_the_open_rides(spark, tmp_path):
+    """A task's memory holds one bucket of the state at a time."""
+    log = Log(spark, tmp_path / "tables")
+    log.add(rides=[ride(i, "10:00") for i in range(20_000)])
+    T.run_long_ride_alerts(spark, log.folder, str(tmp_path / "out"))
+    state = spark.read.format("statestore").option("stateVarName", "held").load(f"{tmp_path}/out/_checkpoint")
+    sizes = [unpacked(bytes(r[0])).shape[0] for r in state.select("value.records").collect()]
+    assert sum(sizes) == 20_000 and max(sizes) < 60
