@@ -238,6 +238,23 @@ def test_passage_whose_parts_stand_in_earlier_documents(spark):
     assert found == [(4, 0, 60, 3, 9, 69, 60)]
 
 
+def test_passage_of_which_every_seed_stands_in_an_earlier_document(spark):
+    found = shared(spark, BASE[:45] + words(60, 28), words(60, 29) + BASE[14:60], words(9, 30) + BASE[:60], BASE[:60] + words(9, 31))
+    assert found == [(4, 0, 60, 3, 9, 69, 60)]
+
+
+def test_every_shared_run_lies_in_a_passage(spark):
+    # made up: words repeated more often than in the earlier text, and parts of one text in many orders
+    texts = [["na"] * 82 + BASE[:55], words(20, 32) + ["na"] * 150 + BASE[30:100], ["na", "no"] * 40 + BASE[20:80]]
+    texts += [BASE[i : i + 47 + i] + words(5, 40 + i) + BASE[3 * i : 60 + 2 * i] for i in range(1, 20)]
+    passages, seen = shared(spark, *texts), set()
+    for i, text in enumerate(texts, 1):
+        runs = [tuple(text[at : at + 50]) for at in range(len(text) - 49)]
+        for at, run in enumerate(runs):
+            assert run not in seen or any(p[0] == i and p[1] <= at and at + 50 <= p[2] for p in passages), (i, at)
+        seen.update(runs)
+
+
 def test_model_scores(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
     found = {r.doc_id: r for r in language_model.scored(docs).collect()}
