@@ -282,6 +282,34 @@ def test_class_probabilities_sum_to_one():
     assert np.exp(language_model.class_log_probabilities(weights, np.arange(100))).sum(axis=1) == pytest.approx(np.ones(100))
 
 
+def test_model_learns_which_word_follows_which(spark):
+    # made up: all words end alike, so only the words themselves tell the order
+    usual, swapped = "oneab twoab threeab fourab " * 5, "twoab oneab fourab threeab " * 5
+    docs = spark.createDataFrame([(i, usual if i % 10 else swapped) for i in range(1, 61)], "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in language_model.scored(docs).collect()}
+    assert scores[1] == pytest.approx(scores[2]) and scores[10] == pytest.approx(scores[20])
+    assert scores[1] > scores[10] + 3
+
+
+def test_token_probabilities_sum_to_one():
+    bits, pick = 3, np.random.default_rng(1)
+    sizes = np.ceil(pick.pareto(0.5, (language_model.CLASSES, 1 << bits)) + 1)
+    paths, depths, group_odds, levels = language_model.halved(sizes)
+    logs = language_model.class_log_probabilities(pick.normal(size=(language_model.SLOTS, language_model.CLASSES)), np.arange(language_model.CLASSES**2))
+    class_odds = language_model.class_splits(logs).ravel()
+    kinds = np.concatenate([[0], np.repeat(np.arange(1, language_model.CLASSES), 1 << bits)])
+    words = np.concatenate([[0], np.tile(np.arange(1 << bits), language_model.CLASSES - 1)])
+    before = language_model.coded(np.array([5, 6]), np.array([7, 8]))
+    codes = np.array([[*before, code, 0] for code in language_model.coded(words, kinds)], np.uint32).ravel()
+    start = language_model.Model(bits, paths, depths, levels, np.log(sizes.ravel()), class_odds, group_odds, np.zeros(1 << 12, np.float32))
+    found = np.exp(language_model.log_probabilities(codes, start)[2::4])
+    own = np.exp(logs[7 * language_model.CLASSES + 8])[kinds] * np.where(kinds, (sizes / sizes.sum(axis=1, keepdims=True))[kinds, words], 1)
+    assert found == pytest.approx(own, rel=1e-3)
+    start.weights[:] = pick.normal(size=1 << 12)
+    changed = np.exp(language_model.log_probabilities(codes, start)[2::4])
+    assert changed.sum() == pytest.approx(1, rel=1e-4) and changed != pytest.approx(own, rel=1e-1)
+
+
 def test_archive_audit(spark, tmp_path):
     pages = spark.range(3000).select(F.col("id").alias("page_id"), F.lit("http://a.example").alias("url"), F.repeat(F.lit("é\r\n\r\n"), F.col("id").cast("int") % 400).alias("html")).coalesce(1)
     rotten = pages.withColumn("html", F.when(F.col("page_id").isin(399, 2500), F.overlay("html", F.lit("e"), F.lit(1))).otherwise(F.col("html")))
