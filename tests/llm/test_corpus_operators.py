@@ -11,6 +11,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -291,6 +292,38 @@ def test_model_learns_which_word_follows_which(spark):
     assert scores[1] > scores[10] + 3
 
 
+def alike(n: int) -> list[str]:
+    """Made-up words of one class and one group, which only their counts tell apart."""
+    same = (w for w in (f"w{i}ab" for i in range(10_000)) if not xxhash.xxh3_64_intdigest(w) & (1 << language_model.GROUP_BITS) - 1)
+    return [next(same) for _ in range(n)]
+
+
+def test_words_of_a_group_are_told_apart_by_the_words_before(spark):
+    left, right = alike(2)
+    texts = [f"one {left}", f"two {right}"] * 40 + [f"one {right}", f"two {left}"] * 4
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r for r in language_model.scored(docs, most_common=0).collect()}
+    assert found[0].score == pytest.approx(found[2].score) and found[0].score > found[80].score + 0.5
+    for row in language_model.scored(docs).collect():
+        own = found[row.doc_id]
+        assert (own.n_known, own.train_tokens, own.base_score) == (row.n_known, row.train_tokens, pytest.approx(row.base_score))
+
+
+def test_shares_of_a_group_sum_to_its_size():
+    pick = random.Random(3)
+    trained = [(g, 10 * g + pick.randrange(4), pick.randrange(3) << 32 | pick.randrange(3), True) for g in range(5) for _ in range(40)]
+    asked = [(g, w, 1 << 32 | 2, False) for g in range(5) for w in [*{t[1] for t in trained if t[0] == g}, 10 * g + 9]]  # the last one is unseen
+    rows = sorted(trained + asked)
+    columns = dict(zip(("group", "word", "context", "trained"), map(list, zip(*rows))))
+    batch = pa.RecordBatch.from_pydict(columns | {"row": list(range(len(rows)))})
+    found = pa.Table.from_batches(language_model.group_shares(batch.slice(at, 7) for at in range(0, len(rows), 7))).to_pylist()
+    assert [r["row"] for r in found] == list(range(len(rows)))
+    for group in range(5):
+        own = [r for r in found if rows[r["row"]][0] == group and not rows[r["row"]][3]]
+        assert {rows[r["row"]][1]: r["n"] for r in own} == {w: sum(t[1] == w for t in trained) for g, w, *_ in asked if g == group}
+        assert sum(10 ** r["share"] for r in own) == pytest.approx(40 + len(own))
+
+
 def test_token_probabilities_sum_to_one():
     bits, pick = 3, np.random.default_rng(1)
     sizes = np.ceil(pick.pareto(0.5, (language_model.CLASSES, 1 << bits)) + 1)
