best_documents: code words only when their codes are used

Symptom: op13_best_documents spent most of its CPU in Python, much of it before any search began.
Evidence: counting the terms of all texts coded every word and never used the codes, and the list of distinct words was built one Arrow scalar at a time, which took longer than splitting and coding the text.
Fix: Words codes its words when codes are first asked for, converts the distinct words in one step, and the index takes its terms from the Arrow dictionary.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 550 -> 384 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.76 -> 1.76 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 3704 -> 2246 s, shuffle 0.22 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 17.67 -> 17.67 GB, longest task 158 -> 96 s, peak JVM execution memory of a task 109 -> 109 MB; with hot keys, at 0.6 GB of input CPU 397 -> 306 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -121,7 +121,7 @@ def shard_rows(rows: pa.RecordBatch, shard: int, n_documents: int, n_terms: int)
     own_offsets = offsets[:-1] - np.repeat(offsets[first_blocks[:-1]], np.diff(first_blocks))
     table = {
         "shard": np.full(len(term_starts) + 1, shard),
-        "term": pa.array(["", *[words.vocabulary[c] for c in codes[term_starts]]]),
+        "term": pa.concat_arrays([pa.array([""]), words.coded().dictionary.take(pa.array(codes[term_starts]))]),
         "size": np.r_[len(ids) - ids.null_count, np.diff(np.r_[term_starts, len(codes)])],
         "most": np.r_[0, np.maximum.reduceat(maxima, first_blocks[:-1]) if len(maxima) else maxima],
     }
@@ -151,7 +151,7 @@ def item_terms(items: DataFrame) -> DataFrame:
             words = terms(rows.column("text"))
             yield pa.RecordBatch.from_pydict({
                 "item_id": rows.column("item_id").take(pa.array(words.text_of_word())),
-                "term": pa.array(words.vocabulary, pa.string()).take(pa.array(words.codes)),
+                "term": words.words,
             })
 
     return items.select("item_id", "text").mapInArrow(find, "item_id long, term string").distinct()

@@ -2,13 +2,15 @@
 
 Words are coded against the distinct words of a slice of a batch, so work per
 word (hashing, encoding) is done once per distinct word and the rest is array
-arithmetic. Slices are bounded by bytes; a longer text is a slice of its own.
+arithmetic. Coding waits until codes are asked for: counting words needs none.
+Slices are bounded by bytes; a longer text is a slice of its own.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +27,22 @@ class Words:
     places in ``vocabulary``."""
 
     offsets: np.ndarray
-    codes: np.ndarray
-    vocabulary: list[str]
+    words: pa.Array
+
+    def coded(self) -> pa.DictionaryArray:
+        """The words in order, coded; the uncoded ones are let go."""
+        if not pa.types.is_dictionary(self.words.type):
+            self.words = self.words.dictionary_encode()
+        return self.words
+
+    @property
+    def codes(self) -> np.ndarray:
+        return self.coded().indices.to_numpy()
+
+    @cached_property
+    def vocabulary(self) -> list[str]:
+        # to_pylist() makes an Arrow scalar of each word first
+        return self.coded().dictionary.to_numpy(zero_copy_only=False).tolist()
 
     def text_of_word(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.offsets) - 1), np.diff(self.offsets))
@@ -57,8 +73,7 @@ def split(texts: pa.Array, lower: bool = False) -> Words:
     filled = pc.not_equal(flat, "").to_numpy(zero_copy_only=False)
     before = np.concatenate([[0], np.cumsum(filled)])
     ends = np.concatenate([[0], np.cumsum(pc.list_value_length(pieces).to_numpy(zero_copy_only=False))])
-    coded = flat.filter(pa.array(filled)).dictionary_encode()
-    return Words(before[ends], coded.indices.to_numpy(), coded.dictionary.to_pylist())
+    return Words(before[ends], flat.filter(pa.array(filled)))
 
 
 def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
