@@ -55,28 +55,42 @@ def test_equals_plain_scoring(spark, monkeypatch, shard_bytes):
     assert sorted(map(tuple, found.collect()), key=order) == sorted(plain(docs, items), key=order)
 
 
+def postings(docs: np.ndarray, weight: int, norms: np.ndarray) -> R.Postings:
+    """A term that occurs once in each of ``docs``."""
+    steps, counts = np.diff(docs, prepend=0), np.ones(len(docs), np.int64)
+    starts = np.arange(0, len(docs), R.BLOCK)
+    steps[starts] = docs[starts]
+    data, places = R.packed_numbers(np.stack([steps, counts], axis=1).ravel())
+    most = int(R.factors(np.array([1]), norms[:1])[0])
+    lasts = docs[np.minimum(starts + R.BLOCK, len(docs)) - 1].astype(np.int32)
+    return R.Postings({"weight": weight, "bound": weight * most, "lasts": lasts.tobytes(), "offsets": places[2 * starts].astype(np.int32).tobytes(),
+                       "maxima": np.full(len(starts), most).tobytes(), "postings": data.tobytes()}, norms)
+
+
 def test_search_skips_blocks_that_cannot_win(monkeypatch):
     """A rare term decides; of the common one only blocks with a candidate are read."""
     norms = np.full(100_000, 100)
     read = []
-
-    def postings(docs, weight):
-        steps, counts = np.diff(docs, prepend=0), np.ones(len(docs), np.int64)
-        starts = np.arange(0, len(docs), R.BLOCK)
-        steps[starts] = docs[starts]
-        data, places = R.packed_numbers(np.stack([steps, counts], axis=1).ravel())
-        most = int(R.factors(np.array([1]), norms[:1])[0])
-        lasts = docs[np.minimum(starts + R.BLOCK, len(docs)) - 1].astype(np.int32)
-        return R.Postings({"weight": weight, "bound": weight * most, "lasts": lasts.tobytes(), "offsets": places[2 * starts].astype(np.int32).tobytes(),
-                           "maxima": np.full(len(starts), most).tobytes(), "postings": data.tobytes()}, norms)
-
     real = R.Postings.read
     monkeypatch.setattr(R.Postings, "read", lambda self, blocks=None: read.append((self.weight, blocks)) or real(self, blocks))
-    found, scores = R.search([postings(np.arange(100_000), 1), postings(np.arange(0, 20_000, 1000), 5000)], 100_000)
+    found, scores = R.search([postings(np.arange(100_000), 1, norms), postings(np.arange(0, 20_000, 1000), 5000, norms)], 100_000)
     assert found.tolist() == list(range(0, 10_000, 1000)) and len(set(scores)) == 1
     assert read[0] == (5000, None) and len(read) == 2 and len(read[1][1]) == 20
 
 
+def test_common_terms_are_decompressed_once(monkeypatch):
+    """Two items share a term of which each needs all blocks."""
+    norms = np.full(1000, 100)
+    unpacked = []
+    real = R.unpacked_numbers
+    monkeypatch.setattr(R, "unpacked_numbers", lambda data: unpacked.append(len(data)) or real(data))
+    common = postings(np.arange(1000), 1, norms)
+    for first in (0, 1):
+        found, _ = R.search([common, postings(np.arange(first, 1000, 50), 5000, norms)], 1000)
+        assert found.tolist() == list(range(first, 500, 50))
+    assert len(unpacked) == 3
+
+
 def test_packed_numbers():
     values = np.array([0, 1, 127, 128, 16_383, 16_384, 2**31, 2**35 - 1])
     assert R.unpacked_numbers(R.packed_numbers(values)[0]).tolist() == values.tolist()

best_documents: decompress a common term once for all items

Symptom: op13_best_documents spent about as much CPU on searching the index shards as on building them.
Evidence: in a profile of one shard, nearly every read of selected blocks (26,937 of 26,942) wanted all blocks of its term, and the same term was decompressed again for each item.
Fix: a read that needs all blocks keeps the whole list, as reads of essential terms do; places are kept in 32 bits, and the least winning score is not sought while the next term must be read anyway.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 550 -> 384 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.76 -> 1.76 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 3704 -> 2246 s, shuffle 0.22 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 17.67 -> 17.67 GB, longest task 158 -> 96 s, peak JVM execution memory of a task 109 -> 109 MB; with hot keys, at 0.6 GB of input CPU 397 -> 306 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -76,8 +76,10 @@ def packed_numbers(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def unpacked_numbers(data: np.ndarray) -> np.ndarray:
     ends = np.flatnonzero(data < 128)
-    starts = np.r_[0, ends[:-1] + 1] if len(ends) else ends
-    values, sizes = (data[starts] & 127).astype(np.int64), ends - starts
+    sizes = ends.copy()  # of what follows a number's first byte
+    sizes[1:] -= ends[:-1] + 1
+    starts = ends - sizes
+    values = (data[starts] & 127).astype(np.int64)
     for k in range(1, int(sizes.max(initial=0)) + 1):
         some = sizes >= k
         values[some] |= (data[starts[some] + k] & 127).astype(np.int64) << (7 * k)
@@ -175,13 +177,17 @@ class Postings:
         """Documents and what the term adds to each, in ``blocks`` or in all."""
         if self.whole:
             return self.whole
-        ends = np.r_[self.offsets[1:], len(self.data)]
-        data = self.data if blocks is None else np.concatenate([self.data[self.offsets[b] : ends[b]] for b in blocks])
+        if blocks is not None and len(blocks) == len(self.lasts):
+            blocks = None
+        data = self.data
+        if blocks is not None:
+            ends = np.append(self.offsets[1:], len(data))
+            data = np.concatenate([data[start:end] for start, end in zip(self.offsets[blocks], ends[blocks])])
         steps, counts = unpacked_numbers(data).reshape(-1, 2).T
         docs = np.cumsum(steps)
         starts = np.arange(0, len(docs), BLOCK)  # only a term's last block is shorter
         docs -= np.repeat(docs[starts] - steps[starts], BLOCK)[: len(docs)]
-        found = docs, self.weight * factors(counts, self.norms[docs])
+        found = docs.astype(np.int32), self.weight * factors(counts, self.norms[docs])
         if blocks is None:
             self.whole = found
         return found
@@ -196,7 +202,8 @@ def search(lists: list[Postings], n_docs: int, k: int = BEST) -> tuple[np.ndarra
         docs, added = lists[essential].read()
         scores[docs] += added
         essential += 1
-        if n_docs > k:
+        # no score exceeds the bounds read so far: while as much is unread, the next term is essential too
+        if n_docs > k and unread[0] - unread[essential] > unread[essential]:
             least = np.partition(scores, n_docs - k)[n_docs - k]
     found = np.flatnonzero(scores)
     others = lists[essential:]
