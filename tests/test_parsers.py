@@ -55,6 +55,37 @@ def test_numbered_lines_follow_file_order(spark, tmp_path):
     assert [r.value for r in numbered] == [f"row {i:03d}" for i in range(250)]
 
 
+def test_numbered_lines_of_split_and_packed_files(spark, tmp_path):
+    """Files cut into blocks, several files in a task, and empty files and lines.
+    Numbers stay the same when files are split otherwise later."""
+    texts = [[f"{name} {i}" * (i % 3) for i in range(size)] for name, size in enumerate([400, 0, 1, 90, 3000])]
+    for name, lines in enumerate(texts):
+        (tmp_path / f"part-{name}.txt").write_text("".join(f"{line}\n" for line in lines))
+    sizes = {"spark.sql.files.maxPartitionBytes": "5000", "spark.sql.files.openCostInBytes": "10"}
+    old = {key: spark.conf.get(key) for key in sizes}
+    try:
+        for key, value in sizes.items():
+            spark.conf.set(key, value)
+        numbered = taxi_csv.numbered_lines(spark, str(tmp_path))
+    finally:
+        for key, value in old.items():
+            spark.conf.set(key, value)
+    assert [tuple(r) for r in numbered.orderBy("line").collect()] == list(enumerate(sum(texts, []), 1))
+
+
+def test_no_lines_to_number(spark, tmp_path):
+    (tmp_path / "empty.txt").write_text("")
+    assert taxi_csv.numbered_lines(spark, str(tmp_path)).collect() == []
+
+
+def test_trip_events_do_not_read_the_text_again(spark, tmp_path):
+    (tmp_path / "trips.txt").write_text("1,2,2013-01-01 00:00:00,2013-01-01 00:10:00,1,-73.9,40.7,-73.8,40.8\n")
+    events, _ = taxi_csv.trips_to_events(taxi_csv.numbered_lines(spark, str(tmp_path)))
+    plan = events._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan text" not in plan and "hashpartitioning(__file" not in plan
+    assert [(e.seq, e.ride_id, e.is_start) for e in events.orderBy("seq").collect()] == [(1, 1, True), (2, 1, False)]
+
+
 def test_car_lines_mixed_separators_and_quarantine(spark):
     fields = ["WDB123", "00ff00ff00ff00ff"] + ["f"] * 5 + ["7.5", "f", "42.0", "f", "f", "30"] + ["f"] * 6
     good = ",".join(fields + ["", "-73.9", "40.7", "2024-03-04T10:00:05+0000"])

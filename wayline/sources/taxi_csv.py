raw_trips_to_events: read the text once to number its lines

Symptom: raw_trips_to_events read the same text five times, and sorted all lines to number them.
Evidence: the plan scanned the text for the lines, three times for the lines of each file block, and again for the events of each second; the lines were also shuffled whole by file block.
Fix: lines are written once with their place in the order of reading. A small table with each block's first place and number of lines turns places into line numbers, without a shuffle or sort of the lines. The numbers no longer depend on how Spark splits the files when they are read again.
Effect: at 1 GB of input CPU 417 -> 461 s, shuffle 2.38 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 3.76 -> 1.82 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 218 -> 203 MB; at 6 GB of input CPU 1531 -> 1416 s, shuffle 14.15 -> 11.53 GB, spill 0.51 -> 0.00 GB, read 22.55 -> 10.94 GB, longest task 23 -> 10 s, peak JVM execution memory of a task 906 -> 302 MB; with hot keys, at 1 GB of input CPU 439 -> 388 s, shuffle 2.37 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 3.75 -> 1.82 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 218 -> 203 MB.

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from wayline.operators.broadcast import bounded_broadcast
 from wayline.operators.scan import row_sequence, time_bucket
+from wayline.session import scratch_path
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 RIDE_FIELD_COUNT, FARE_FIELD_COUNT, TRIP_FIELD_COUNT = 11, 8, 9
@@ -148,20 +149,23 @@ def convert_to_parquet(df: DataFrame, path: str) -> DataFrame:
 
 def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Text lines of ``path`` with ``line`` = 1-based number across the files
-    in name order. Each file block is numbered inside its own task; a small
-    table of per-block line counts gives every block its starting offset."""
-    lines = spark.read.text(path).select(
+    in name order.
+
+    The text is read once and written with each line's place in its task. A
+    block of a file is read in one piece, so a small table of the blocks' first
+    places and line counts turns places into numbers without a sort."""
+    lines = convert_to_parquet(spark.read.text(path).select(
         "value",
         F.col("_metadata.file_path").alias("__file"),
         F.col("_metadata.file_block_start").alias("__block"),
         F.monotonically_increasing_id().alias("__pos"),
-    )
-    local = lines.withColumn("__n", F.row_number().over(Window.partitionBy("__file", "__block").orderBy("__pos")))
-    counts = lines.groupBy("__file", "__block").agg(F.count("*").alias("__c"))
+    ), scratch_path(spark, "lines"))
+    blocks = lines.groupBy("__file", "__block").agg(F.count("*").alias("__c"), F.min("__pos").alias("__first"))
     before = Window.orderBy("__file", "__block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("__file", "__block", F.coalesce(F.sum("__c").over(before), F.lit(0)).alias("__o"))
-    joined = local.join(bounded_broadcast(offsets, BLOCK_BROADCAST_ROWS), ["__file", "__block"])
-    return joined.select((F.col("__o") + F.col("__n")).alias("line"), "value")
+    offset = F.coalesce(F.sum("__c").over(before), F.lit(0)) - F.col("__first") + 1
+    offsets = convert_to_parquet(blocks.select("__file", "__block", offset.alias("__o")), scratch_path(spark, "line-offsets"))
+    joined = lines.join(bounded_broadcast(offsets, BLOCK_BROADCAST_ROWS), ["__file", "__block"])
+    return joined.select((F.col("__o") + F.col("__pos")).alias("line"), "value")
 
 
 def _wrong_field_count(lines: DataFrame, fields: int) -> DataFrame:
